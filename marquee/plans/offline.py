@@ -15,7 +15,10 @@ from marquee.operators import profiles as prof
 from marquee.operators import ratings as rat
 from marquee.operators import training as tr
 from marquee.operators.vectors import ITEM_WIDTH, clean_item_vectors
-from marquee.sources.tables import read_table
+from marquee.session import new_work_dir
+from marquee.sources import versions
+from marquee.sources.sinks import append_table, write_parquet_parts, write_splits
+from marquee.sources.tables import read_table, require_columns
 
 PROFILE_VERSION = "v0001"
 
@@ -165,3 +168,163 @@ def labelled_rating_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     narrow = labelled.select("user_id", "future_event_order", "movie_id", "timestamp", "label", "cosine")
     split = tr.split_per_user(narrow, ["timestamp", "movie_id", "future_event_order"])
     return split.select("user_id", "future_event_order", "movie_id", "label", "cosine", "dataset_split")
+
+
+# ---------------------------------------------------------------------------
+# Whole jobs: they write their tables and return the written result.
+# ---------------------------------------------------------------------------
+
+
+SAMPLE_COLUMNS = ["user_id", "movie_id", "timestamp", "event_time", "future_event_order", "label",
+                  "user_embedding", "movie_embedding", "profile_version"]
+
+
+def bootstrap_report_of(raw: DataFrame, timeline_df: DataFrame, vectors: DataFrame) -> DataFrame:
+    typed = rat.typed_ratings(raw)
+    counts = typed.agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(~rat.null_free(typed)).alias("rows_dropped_null"),
+        F.count_if(rat.null_free(typed) & ~rat.valid_rating()).alias("rows_dropped_invalid"),
+        F.count_if(rat.null_free(typed) & rat.valid_rating()).alias("rows_kept"))
+    clean = typed.where(rat.null_free(typed) & rat.valid_rating())
+    seen = clean.agg(F.count_distinct("user_id")).scalar()
+    kept = vectors.agg(F.count(F.lit(1)).alias("k"),
+                       F.count_if(F.col("long_term_embedding").isNotNull()).alias("l"),
+                       F.count_if(F.col("short_term_embedding").isNotNull()).alias("s"))
+    rows = timeline_df.agg(F.count_if(F.col("ord") <= F.col("b")).alias("h"),
+                           F.count_if(F.col("ord") > F.col("b")).alias("f"))
+    k = kept.select(F.struct("k", "l", "s")).scalar()
+    r = rows.select(F.struct("h", "f")).scalar()
+    return counts.select(
+        F.col("rows_in").cast("long"), F.col("rows_dropped_null").cast("long"),
+        F.col("rows_dropped_invalid").cast("long"), F.col("rows_kept").cast("long"),
+        seen.cast("long").alias("users_seen"), k.getField("k").cast("long").alias("users_kept"),
+        (seen - k.getField("k")).cast("long").alias("users_skipped"),
+        k.getField("l").cast("long").alias("users_with_long_term"),
+        k.getField("s").cast("long").alias("users_with_short_term"),
+        r.getField("h").cast("long").alias("history_rows"),
+        r.getField("f").cast("long").alias("future_rows"))
+
+
+def bootstrap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and users kept and dropped by the bootstrap job, and vectors built."""
+    tl = timeline(spark, data_dir)
+    vectors = prof.user_vectors(rat.history_features(tl), clean_movie_vectors(spark, data_dir), ITEM_WIDTH)
+    return bootstrap_report_of(raw_ratings(spark, data_dir), tl, vectors)
+
+
+def run_bootstrap(spark: SparkSession, ratings: DataFrame, items: DataFrame, out_dir: str,
+                  version: str = PROFILE_VERSION, width: int = ITEM_WIDTH) -> dict:
+    """Bootstrap job: history, future, stats, profiles and the report, written under ``out_dir``.
+
+    The timeline is written once as an intermediate table, so the five
+    outputs read it back instead of re-ranking the ratings five times; this
+    also cuts the lineage for recovery.
+    """
+    raw = require_columns(ratings, ["userId", "movieId", "rating", "timestamp"], "ratings")
+    tl_path = f"{out_dir}/_timeline.parquet"
+    write_parquet_parts(rat.split_timeline(rat.clean_ratings(raw)), tl_path, rows_per_file=1_000_000)
+    tl = spark.read.parquet(tl_path)
+    hist = rat.history_features(tl)
+    counts = {"history": write_parquet_parts(hist.select(*rat.HISTORY_COLUMNS), f"{out_dir}/history.parquet"),
+              "future": write_parquet_parts(rat.future_events(tl), f"{out_dir}/future.parquet"),
+              "user_stats": write_parquet_parts(rat.user_stats(tl), f"{out_dir}/user_stats.parquet")}
+    vectors = prof.user_vectors(hist, items, width)
+    profiles_path = f"{out_dir}/profiles/profile_version={version}"
+    counts["profiles"] = write_parquet_parts(prof.user_profiles(vectors, width, version).drop("profile_version"),
+                                             profiles_path)
+    report = bootstrap_report_of(raw, tl, spark.read.parquet(profiles_path))
+    write_parquet_parts(report, f"{out_dir}/bootstrap_report.parquet")
+    return counts
+
+
+def bootstrap_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole bootstrap job; returns the written profiles table."""
+    out = out_dir or new_work_dir(spark, "bootstrap")
+    run_bootstrap(spark, raw_ratings(spark, data_dir), clean_movie_vectors(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/profiles").select(
+        "user_id", "long_term_embedding", "short_term_embedding", "embedding_dim",
+        "num_embedded_bootstrap_interactions", "num_missing_embedding_movies", "rating_bias",
+        "activity_level", "profile_version")
+
+
+def publish_offline_samples(spark: SparkSession, future: DataFrame, profiles: DataFrame, items: DataFrame,
+                            root: str, version: str = PROFILE_VERSION, table: str | None = None,
+                            rows_per_file: int = 50_000) -> dict:
+    """Offline sample job: fuse profiles, join, publish a new immutable dataset version."""
+    require_columns(future, ["user_id", "movie_id", "rating", "timestamp", "event_time", "future_event_order"],
+                    "future events")
+    require_columns(profiles, ["user_id", "long_term_embedding", "short_term_embedding"], "user profiles")
+    require_columns(items, ["movie_id", "embedding"], "item vectors")
+    fused = prof.fuse_user_vectors(profiles)
+    samples = tr.offline_samples(future, fused, items, version).select(*SAMPLE_COLUMNS)
+
+    def write(path: str) -> dict:
+        return write_parquet_parts(samples, path, rows_per_file)
+
+    manifest = versions.publish(spark, root, write, {
+        "kind": "offline_samples", "inputs": {"profile_version": version},
+        "parameters": {"long_weight": 0.4, "short_weight": 0.6, "rows_per_file": rows_per_file}})
+    if table:
+        append_table(spark.read.parquet(manifest["data_path"]), table)
+    return manifest
+
+
+def build_offline_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whole offline sample job; returns the published version's rows."""
+    tl = timeline(spark, data_dir)
+    items = clean_movie_vectors(spark, data_dir)
+    vectors = prof.user_vectors(rat.history_features(tl), items, ITEM_WIDTH)
+    root = root or new_work_dir(spark, "offline_samples")
+    manifest = publish_offline_samples(spark, rat.future_events(tl), vectors, items, root)
+    return spark.read.parquet(manifest["data_path"]).select(*SAMPLE_COLUMNS)
+
+
+def publish_offline_split(spark: SparkSession, samples_root: str, out_root: str,
+                          version: str = "latest", ratios=tr.SPLIT_RATIOS) -> dict:
+    """Offline split job: latest samples, BLAKE2b labels, global positional split, publish."""
+    tr.check_ratios(ratios)
+    source = versions.resolve_version(spark, samples_root, version)
+    samples = spark.read.parquet(source["data_path"])
+    labelled = tr.rating_label_blake2b(samples)
+    split = tr.split_by_position(labelled, ["timestamp", "user_id", "future_event_order"], ratios)
+    out = split.select("user_id", "future_event_order", "movie_id", "user_embedding", "movie_embedding",
+                       "rating_raw", "label", "dataset_split")
+
+    def write(path: str) -> dict:
+        return write_splits(out, path)
+
+    return versions.publish(spark, out_root, write, {
+        "kind": "offline_split", "inputs": {"samples_root": samples_root, "samples_version": source["version"]},
+        "parameters": {"ratios": list(ratios), "label": "blake2b", "k": 5.0, "c": 0.5, "amp": 0.1}})
+
+
+def split_offline_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole offline split job over a freshly published sample version."""
+    samples_root = new_work_dir(spark, "offline_samples")
+    build_offline_samples(spark, data_dir, samples_root)
+    manifest = publish_offline_split(spark, samples_root, new_work_dir(spark, "offline_split"))
+    return spark.read.parquet(manifest["data_path"]).select(
+        "user_id", "future_event_order", "movie_id", "user_embedding", "movie_embedding", "rating_raw",
+        "label", "dataset_split")
+
+
+def split_dataset_per_user(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Whole per-user split job: MD5 labels, per-user split, features attached, report, publish."""
+    index, result = per_user_split_rows(spark, data_dir)
+    out_root = out_root or new_work_dir(spark, "per_user_split")
+    report_rows = {}
+
+    def write(path: str) -> dict:
+        counts = write_splits(result, path, sort_within=["user_id", "timestamp", "future_event_order"])
+        report = split_report_of(index, spark.read.parquet(path)).first().asDict()
+        report_rows.update(report)
+        return counts
+
+    manifest = versions.publish(spark, out_root, write, {
+        "kind": "per_user_split", "parameters": {"ratios": list(tr.SPLIT_RATIOS), "label": "md5"}})
+    versions.Store(spark, out_root).write_json(f"{out_root}/versions/{manifest['version']}/split_report.json",
+                                               report_rows)
+    return spark.read.parquet(manifest["data_path"]).select(
+        "user_id", "future_event_order", "movie_id", "timestamp", "rating_raw", "rating_jittered", "label",
+        "user_embedding", "movie_embedding", "dataset_split")
