@@ -7,13 +7,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.times import export_version_time
 from marquee.operators import events as ev
 from marquee.operators import online as on
 from marquee.operators import retrieval as rt
 from marquee.operators.training import split_by_position as positional_split
 from marquee.operators.training import watch_label
 from marquee.plans.offline import clean_movie_vectors
-from marquee.sources.tables import RAW_SCHEMAS, read_table
+from marquee.session import new_work_dir
+from marquee.sources import versions
+from marquee.sources.sinks import write_parquet_parts, write_splits
+from marquee.sources.store import Store
+from marquee.sources.tables import read_table
 
 # Fixed evaluation points of the shipped log period.
 AFFECTED_CUTOFF = "2026-11-25T00:00:00Z"
@@ -178,4 +183,63 @@ def batch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                 10, 20)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("RAW_SCHEMAS",)]
+
+
+
+def publish_online_samples(spark: SparkSession, exports: DataFrame, snapshots: DataFrame, items: DataFrame,
+                           root: str, coverage: float = 0.8) -> dict:
+    """Online sample job: new export versions only, as-of join, coverage report, publish.
+
+    The registry remembers the last input version; export versions whose
+    files found no eligible snapshot are recorded as skipped.
+    """
+
+    store = Store(spark, root)
+    last = versions.read_registry(store).get("last_input_version")
+    fresh = on.read_new_versions(exports, last).drop("export_time")
+    users = on.asof_user_vectors(fresh, snapshots, coverage, VECTOR_WIDTH)
+    samples = on.online_samples(fresh, users, items)
+    report = on.coverage_report(fresh, snapshots, coverage, VECTOR_WIDTH)
+    summary = report.agg(F.max("export_version").alias("last"),
+                         F.sort_array(F.collect_set(F.when(F.size("versions_consulted") == 0,
+                                                           F.col("export_version")))).alias("skipped")).first()
+
+    def write(path: str) -> dict:
+        counts = write_parquet_parts(samples.drop("export_time"), path)
+        write_parquet_parts(report, path.rsplit("/", 1)[0] + "/coverage_report")
+        return counts
+
+    return versions.publish(spark, root, write, {
+        "kind": "online_samples", "parameters": {"coverage": coverage},
+        "inputs": {"after_version": last},
+        "last_input_version": summary["last"] or last,
+        "skipped_versions": list(summary["skipped"] or [])}, stamp=True)
+
+
+def build_online_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Whole online sample job; returns the published rows."""
+    root = root or new_work_dir(spark, "online_samples")
+    manifest = publish_online_samples(spark, read_table(spark, data_dir, "watch_exports"),
+                                      read_table(spark, data_dir, "vector_snapshots"),
+                                      clean_movie_vectors(spark, data_dir), root)
+    return spark.read.parquet(manifest["data_path"]).select(
+        "export_version", "file_name", "event_id", "user_id", "movie_id", "user_embedding", "movie_embedding",
+        "label")
+
+
+def split_online_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole online split job: watch-time labels and a positional split, published."""
+
+    samples_root = new_work_dir(spark, "online_samples")
+    build_online_samples(spark, data_dir, samples_root)
+    source = versions.resolve_version(spark, samples_root)
+    samples = spark.read.parquet(source["data_path"]).withColumn(
+        "export_time", export_version_time("export_version"))
+    out = split_online_rows(samples)
+    root = new_work_dir(spark, "online_split")
+    manifest = versions.publish(spark, root, lambda path: write_splits(out, path), {
+        "kind": "online_split", "inputs": {"samples_root": samples_root, "samples_version": source["version"]},
+        "parameters": {"ratios": [0.7, 0.1, 0.2], "cap": 600.0}})
+    return spark.read.parquet(manifest["data_path"]).select(
+        "export_version", "file_name", "event_id", "user_id", "movie_id", "user_embedding", "movie_embedding",
+        "label", "dataset_split")
