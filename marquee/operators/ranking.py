@@ -73,7 +73,7 @@ def positions_within_groups(df: DataFrame, keys: list[str], order: list[str | tu
     local = Window.partitionBy(*keys, bucket).orderBy(*[_order_expr(o) for o in order])
     ranked = with_bucket.withColumn("__local", F.row_number().over(local))
 
-    sizes = ranked.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__size"))
+    sizes = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__size"))
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
     out = (ranked.join(offsets.select(*keys, bucket, "__offset"), [*keys, bucket], "inner")

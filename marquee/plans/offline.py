@@ -15,7 +15,7 @@ from marquee.operators import profiles as prof
 from marquee.operators import ratings as rat
 from marquee.operators import training as tr
 from marquee.operators.vectors import ITEM_WIDTH, clean_item_vectors
-from marquee.session import new_work_dir
+from marquee.session import materialize, new_work_dir
 from marquee.sources import versions
 from marquee.sources.sinks import append_table, write_parquet_parts, write_splits
 from marquee.sources.tables import read_table, require_columns
@@ -38,7 +38,8 @@ def dedupe_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rat.split_timeline(clean_ratings(spark, data_dir))
+    """The ranked timelines of kept users, computed once per call and checkpointed."""
+    return materialize(rat.split_timeline(clean_ratings(spark, data_dir)))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +96,9 @@ def offline_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tl = timeline(spark, data_dir)
     future = rat.future_events(tl)
     vectors = prof.user_vectors(rat.history_features(tl), clean_movie_vectors(spark, data_dir), ITEM_WIDTH)
-    return tr.offline_samples(future, prof.fuse_user_vectors(vectors), clean_movie_vectors(spark, data_dir),
-                              PROFILE_VERSION)
+    samples = tr.offline_samples(future, prof.fuse_user_vectors(vectors), clean_movie_vectors(spark, data_dir),
+                                 PROFILE_VERSION)
+    return materialize(samples)
 
 
 def user_movie_cosines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that several outputs read (the ranked rating
+    timeline, a sample table): later stages read the checkpoint instead of
+    recomputing the plan, and a lost executor costs a re-read, not a re-run.
+    """
+    root = work_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root}/marquee/_checkpoints")
+    return df.checkpoint(eager=True)
