@@ -173,7 +173,7 @@ def top_k_similar_approx(users: DataFrame, items: DataFrame, k: int = 10, cells:
         mat = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
         n_cells = cells or max(1, int(math.sqrt(len(ids))))
         n_cells = min(n_cells, len(ids))
-        probe = nprobe or max(1, math.ceil(n_cells / 3))
+        probe = nprobe or max(1, math.ceil(n_cells / 2))
         cent, cell_of = _kmeans(mat, n_cells, seed)
         shared = spark.sparkContext.broadcast((ids, mat, cent, cell_of))
         parts.append(queries.mapInPandas(_scorer(shared, k, "cosine", n_cells, probe), TOPK_SCHEMA))
