@@ -103,3 +103,24 @@ def test_publish_versions(spark):
     Store(spark, root).write_text(f"{root}/registry.json", "{not json")
     with pytest.raises(versions.RegistryError):
         versions.publish(spark, root, write, {"kind": "t"})
+
+
+def test_ingest_stream_equals_batch_across_restart(spark, sf001):
+    from marquee.plans import online as batch_jobs
+    base = tempfile.mkdtemp(prefix="ingest-in-")
+    table = pq.read_table(f"{sf001}/ingest_requests.parquet").sort_by([("received_at", "ascending"),
+                                                                       ("request_id", "ascending")])
+    third = table.num_rows // 3
+    pieces = [table.slice(0, third), table.slice(third, third), table.slice(2 * third)]
+    for i, piece in enumerate(pieces[:2]):
+        pq.write_table(piece, os.path.join(base, f"ingest_requests-{i:03d}.parquet"))
+    work = tempfile.mkdtemp(prefix="ingest-out-")
+    streams.ingest_event_requests(spark, base, f"{work}/out", f"{work}/ckpt")
+    pq.write_table(pieces[2], os.path.join(base, "ingest_requests-002.parquet"))
+    resumed = streams.ingest_event_requests(spark, base, f"{work}/out", f"{work}/ckpt")
+    decided = batch_jobs.decided_events(spark, sf001)
+    cols = ["request_id", "kind", "position", "user_id", "movie_id", "session_id", "event_type", "event_time",
+            "watch_duration_seconds", "metadata_json"]
+    want = decided.where(F.col("reject_reason").isNull()).select(*cols)
+    assert resumed.count() == want.count()
+    assert sorted(resumed.select(*cols).collect()) == sorted(want.collect())
