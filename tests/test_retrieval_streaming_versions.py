@@ -124,3 +124,12 @@ def test_ingest_stream_equals_batch_across_restart(spark, sf001):
     want = decided.where(F.col("reject_reason").isNull()).select(*cols)
     assert resumed.count() == want.count()
     assert sorted(resumed.select(*cols).collect()) == sorted(want.collect())
+
+
+def test_export_has_every_log_row_once(spark, sf0001):
+    exported = streams.export_event_logs(spark, sf0001)
+    auth = spark.read.parquet(f"{sf0001}/auth_events.parquet").count()
+    watch = spark.read.parquet(f"{sf0001}/watch_events.parquet").count()
+    assert exported.count() == auth + watch
+    assert exported.select("log", "event_id").distinct().count() == auth + watch
+    assert exported.where(F.col("export_version").rlike("^[0-9]{14}$")).count() == auth + watch
