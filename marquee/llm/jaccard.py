@@ -6,10 +6,11 @@ which rows can link at all. Three steps keep it far from comparing everything:
 
 1. Rows that may link are found without loss. Two sets of at most ``n``
    n-grams that link differ in at most ``D(n)`` of them. Cut the range of
-   n-gram hashes into ``D(n) + 1`` parts or more, and at least one part is equal
-   in both. So each set sends a hash of every part, and equal parts meet. (If
-   the only equal part is empty, both sets also send the first n-grams of
-   their order, of which linked sets share at least one.)
+   n-gram hashes into more than ``D(n)`` parts, and at least one part is equal
+   in both. So each set sends a hash of every part, and equal parts meet. A
+   part or two may be empty, so there are as many spare parts. The very few
+   sets with more empty parts also send the first n-grams of their order, of
+   which linked sets share at least one.
 2. Sets that met, directly or over others, form a cluster.
 3. Within a cluster, blocks of rows are multiplied, two blocks in one task.
    Only links that join two groups leave a task, never all pairs.
@@ -60,6 +61,11 @@ def set_id(grams: np.ndarray) -> int:
     return int((mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64))
 
 
+def spare_parts(parts: int) -> int:
+    """How many of so many parts may be empty without all equal parts being empty ones."""
+    return 1 if parts < 10 else 2
+
+
 @lru_cache(1 << 16)
 def part_counts(size: int, percent: int) -> list[int]:
     """Into how many parts a set of ``size`` is cut, for each size that a partner may have.
@@ -67,8 +73,11 @@ def part_counts(size: int, percent: int) -> list[int]:
     Counts are rounded up to a coarse scale, so that one or two suffice.
     """
     def scaled(n: int) -> int:
-        needed = 2 * n * (100 - percent) // (100 + percent) + 1
-        step = max(1, 1 << max(0, needed.bit_length() - 3))
+        differ = 2 * n * (100 - percent) // (100 + percent)
+        if not differ:
+            return 1
+        needed = differ + 1 + (1 if differ < 7 else 2)
+        step = 1 << max(0, needed.bit_length() - 3)
         return -(-needed // step) * step
     largest = 100 * size // percent
     counts, n = [], size
@@ -86,7 +95,7 @@ def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
         at = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         full = np.flatnonzero(np.diff(at))
-        gap |= len(full) < parts
+        gap |= parts - len(full) > spare_parts(parts)
         keys.append(mix(sums[at[full + 1]] - sums[at[full]] + mix((full + parts * 1_000_003).astype(np.uint64))))
     if gap:
         keys.append(mix(grams[:len(grams) - -(-percent * len(grams) // 100) + 1] ^ np.uint64(0x5DEECE66D)))
