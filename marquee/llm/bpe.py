@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-A text is split into pieces by the vocabulary's pattern, and each distinct
+A text is split into words, numbers and signs, and each distinct
 piece is merged once per worker. Merging keeps a segment tree over the ranks
 of adjacent pairs: its root is the leftmost pair of lowest rank, and a merge
 changes three leaves and their ancestors, until no pair can merge. Short
@@ -20,17 +20,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import pieces, text_buffers
+from marquee.llm.words import mix, pieces, powers, text_buffers
 from marquee.session import ship_package
 
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NO_PAIR = np.int64(1) << 62
 #: Pieces of up to this many bytes are merged in lock step, longer ones each by itself.
 SHORT = 64
 #: Words merged at once; their trees should fit into a core's cache.
-LOCKED = 2048
+LOCKED = 4096
 #: Distinct pieces that a worker remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -79,51 +78,54 @@ class Vocabulary:
 
 def merge_short(vocabulary: Vocabulary, words: list[bytes], width: int) -> list[bytes]:
     """Ids (32-bit, as bytes) of many words of at most ``width`` bytes (a power of two), in lock step."""
-    count, sizes = len(words), np.array([len(w) for w in words])
-    raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8)
-    ids = vocabulary.byte_ids[raw].reshape(count, width)
-    place = np.arange(width)
-    after = np.where(place + 1 < sizes[:, None], place + 1, width)
-    before = np.broadcast_to(place - 1, (count, width)).copy()
-    tree = np.full((count, 2 * width), NO_PAIR)
-    leaf = vocabulary.pair_ranks(ids[:, :-1], ids[:, 1:])
-    tree[:, width:-1] = np.where((leaf < NO_PAIR) & (after[:, :-1] < width), leaf * width + place[:-1], NO_PAIR)
+    count, sizes = len(words), np.fromiter(map(len, words), np.int64, len(words))
+    raw = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), np.uint8)
+    ids = vocabulary.byte_ids[raw]
+    place, none = np.tile(np.arange(width), count), np.int32(1 << 30)
+    after = np.where(place + 1 < np.repeat(sizes, width), place + 1, width)
+    before = place - 1
+    trees = np.full((count, 2 * width), none)
+    rank = np.append(vocabulary.pair_ranks(ids[:-1], ids[1:]), NO_PAIR)
+    trees[:, width:] = np.where((rank < NO_PAIR) & (after < width), rank * width + place, none).reshape(count, width)
     level = width
     while level > 1:
-        tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
+        trees[:, level // 2:level] = np.minimum(trees[:, level:2 * level:2], trees[:, level + 1:2 * level:2])
         level //= 2
+    tree = trees.reshape(-1)
+
+    def update(rows: np.ndarray, at: np.ndarray, value: np.ndarray) -> None:
+        top, node = rows * 2 * width, at + width
+        tree[top + node] = value
+        for _ in range(width.bit_length() - 1):
+            value = np.minimum(value, tree[top + (node ^ 1)])
+            node >>= 1
+            tree[top + node] = value
 
     def rerank(rows: np.ndarray, at: np.ndarray) -> None:
-        follows = after[rows, at]
+        own, follows = rows * width, after[rows * width + at]
         there = follows < width
-        rank = vocabulary.pair_ranks(ids[rows, at], ids[rows, np.where(there, follows, 0)])
-        update(rows, at, np.where(there & (rank < NO_PAIR), rank * width + at, NO_PAIR))
-
-    def update(rows: np.ndarray, at: np.ndarray, value: np.ndarray | np.int64) -> None:
-        node = at + width
-        tree[rows, node] = value
-        while node[0] > 1:
-            node = node >> 1
-            tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+        rank = vocabulary.pair_ranks(ids[own + at], ids[own + np.where(there, follows, 0)])
+        update(rows, at, np.where(there & (rank < NO_PAIR), rank * width + at, none).astype(np.int32))
 
-    rows = np.flatnonzero(tree[:, 1] < NO_PAIR)
+    rows = np.flatnonzero(trees[:, 1] < none)
     while len(rows):
-        rank, at = np.divmod(tree[rows, 1], width)
-        gone = after[rows, at]
-        ids[rows, at] = vocabulary.merged[rank]
-        follows = after[rows, gone]
-        after[rows, at] = follows
+        rank, at = np.divmod(trees[rows, 1].astype(np.int64), width)
+        own = rows * width
+        gone = after[own + at]
+        ids[own + at] = vocabulary.merged[rank]
+        follows = after[own + gone]
+        after[own + at] = follows
         more = follows < width
-        before[rows[more], follows[more]] = at[more]
-        ids[rows, gone] = -1
-        update(rows, gone, NO_PAIR)
+        before[own[more] + follows[more]] = at[more]
+        ids[own + gone] = -1
+        update(rows, gone, np.full(len(rows), none))
         rerank(rows, at)
-        back = before[rows, at]
-        if len(inner := np.flatnonzero(back >= 0)):
-            rerank(rows[inner], back[inner])
-        rows = rows[tree[rows, 1] < NO_PAIR]
-    kept = (ids >= 0) & (place < sizes[:, None])
-    flat, ends = ids[kept].astype(np.int32).tobytes(), (4 * np.cumsum(kept.sum(1))).tolist()
+        back = before[own + at]
+        inner = back >= 0
+        rerank(rows[inner], back[inner])
+        rows = rows[trees[rows, 1] < none]
+    kept = (ids >= 0) & (place < np.repeat(sizes, width))
+    flat, ends = ids[kept].astype(np.int32).tobytes(), (4 * np.cumsum(kept.reshape(count, width).sum(1))).tolist()
     return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
@@ -169,38 +171,100 @@ def merge_long(vocabulary: Vocabulary, word: bytes) -> bytes:
     return np.array([x for x in ids if x >= 0], np.int32).tobytes()
 
 
+def _kinds() -> np.ndarray:
+    """For each code point: 1 a letter, 2 a number, 3 white space, 0 any other sign."""
+    points = np.setdiff1d(np.arange(0x110000), np.arange(0xD800, 0xE000))
+    signs, kinds = "".join(map(chr, points.tolist())), np.zeros(0x110000, np.uint8)
+    for kind, pattern in enumerate((r"\p{L}+", r"\p{N}+", r"\s+"), 1):
+        for run in regex.finditer(pattern, signs):
+            kinds[points[run.start():run.end()]] = kind
+    return kinds
+
+
 class Encoder:
-    """Turns texts into ids, remembering the pieces that it has merged."""
+    """Turns texts into ids, remembering the pieces that it has merged.
+
+    A text is split into runs of letters, of numbers and of other signs, each
+    with a blank before it if there is one, into white space, and into English
+    endings such as ``'ll``.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.split = regex.compile(PATTERN).findall
+        self.kinds = _kinds()
         marks = sorted(vocabulary.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.known: dict[str, bytes] = {}
-
-    def _pieces(self, text: str) -> list[str]:
-        if self.marks is None or not self.marks.search(text):
-            return self.split(text)
-        parts = self.marks.split(text)
-        return [*chain.from_iterable([part] if i % 2 else self.split(part) for i, part in enumerate(parts))]
+        self.known: dict[int, bytes] = {}
+
+    def piece_starts(self, points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Where the pieces of consecutive texts start; ``begins`` are the texts' own places."""
+        kind = self.kinds[points]
+        space = kind == 3
+        fresh = np.zeros(len(points) + 3, bool)
+        # A run of one kind starts a piece, unless a blank before it has done so.
+        fresh[1:-3] = (kind[1:] != kind[:-1]) & (points[:-1] != 0x20)
+        # White space before other signs is a piece, and its last sign begins the next one.
+        fresh[:-4] |= space[:-1] & ~space[1:]
+        fresh[1:-3] |= space[1:] & ~space[:-1]
+        last = begins[begins > 0] - 1
+        inner = last[space[last]]
+        fresh[inner] = np.where(inner > 0, ~space[inner - 1], True)
+        fresh[begins] = True
+        quotes = np.flatnonzero(fresh[:-3] & (points == 0x27))
+        if len(quotes):
+            ends = np.append(begins, len(points))[np.searchsorted(begins, quotes, "right")]
+            after = np.append(points, [0, 0])
+            one, two = after[quotes + 1], after[quotes + 2]
+            short = np.isin(one, [ord(c) for c in "stmd"]) & (quotes + 1 < ends)
+            pair = one.astype(np.int64) << 32 | two
+            long = np.isin(pair, [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")]) & (quotes + 2 < ends)
+            fresh[quotes[short | long] + 1] = False
+            fresh[quotes[short] + 2] = True
+            fresh[quotes[long] + 3] = True
+        return np.flatnonzero(fresh[:len(points)])
+
+    def _learn(self, pieces: list[tuple[int, bytes]]) -> None:
+        """Merge pieces that aren't known yet."""
+        widths: dict[int, list[tuple[int, bytes]]] = {}
+        for piece in pieces:
+            widths.setdefault((len(piece[1]) - 1).bit_length() or 1, []).append(piece)
+        for bits, group in widths.items():
+            if 1 << bits > SHORT:
+                self.known.update((key, merge_long(self.vocabulary, raw)) for key, raw in group)
+                continue
+            for i in range(0, len(group), LOCKED):
+                part = group[i:i + LOCKED]
+                self.known.update(zip([h for h, _ in part], merge_short(self.vocabulary, [b for _, b in part], 1 << bits), strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [self._pieces(text) for text in texts]
+        """Ids of each text."""
+        if self.marks is not None and any(mark in text for mark in self.vocabulary.special for text in texts):
+            return [self._with_marks(text) for text in texts]
+        joined, filled = "".join(texts), np.array([len(text) > 0 for text in texts], bool)
+        begins = np.cumsum([0, *(len(text) for text in texts)])
+        if not joined:
+            return [np.zeros(0, np.int32) for _ in texts]
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        starts = self.piece_starts(points, begins[:-1][filled])
+        stops = np.append(starts[1:], len(points))
+        place = np.arange(len(points)) - np.repeat(starts, stops - starts)
+        keys = mix(np.add.reduceat((points + np.uint64(1)) * powers(int(place.max()) + 1)[place], starts))
+        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known = {}
-        if not self.known:
-            self.known = {token: np.int32(number).tobytes() for token, number in self.vocabulary.special.items()}
-        new = [(word, word.encode()) for word in set(chain.from_iterable(split)) - self.known.keys()]
-        width = 2
-        while width <= SHORT:
-            group = [x for x in new if width // 2 < len(x[1]) <= width or width == 2 and len(x[1]) == 1]
-            for i in range(0, len(group), LOCKED):
-                part = group[i:i + LOCKED]
-                self.known.update(zip([w for w, _ in part], merge_short(self.vocabulary, [b for _, b in part], width), strict=True))
-            width *= 2
-        self.known.update((word, merge_long(self.vocabulary, raw)) for word, raw in new if len(raw) > SHORT)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        keys = keys.tolist()
+        self._learn([(key, joined[starts[at]:stops[at]].encode()) for key, at in zip(keys, first, strict=True) if key not in self.known])
+        coded = [self.known[key] for key in keys]
+        sizes = np.array([len(c) for c in coded]) // 4
+        offsets, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(b"".join(coded), np.int32)[np.repeat(offsets - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(starts, begins[1:-1])])
+
+    def _with_marks(self, text: str) -> np.ndarray:
+        parts = self.marks.split(text)
+        return np.concatenate([np.array([self.vocabulary.special[part]], np.int32) if i % 2 else self.encode([part])[0]
+                               for i, part in enumerate(parts)])
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -227,7 +291,7 @@ def encoder_and_decoder(spark: SparkSession, path: str):
             encoder = _ENCODERS[shared.value.pairs.ctypes.data] = Encoder(shared.value)
         _, offsets = text_buffers(texts)
         done: list[np.ndarray] = []
-        for first, last in pieces(offsets, 1 << 20):
+        for first, last in pieces(offsets, 1 << 21):
             done += encoder.encode([t or "" for t in texts[first:last].to_pylist()])
         ends = np.cumsum([0, *map(len, done)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *done])))
@@ -238,7 +302,8 @@ def encoder_and_decoder(spark: SparkSession, path: str):
         return pa.array([b"".join(map(spelled, row.values.tolist() if row.values is not None else ())).decode("utf-8", "replace")
                          for row in ids], pa.string())
 
-    return encode, decode
+    # Else a plan that reads the ids twice would encode twice.
+    return encode.asNondeterministic(), decode
 
 
 def ids_text(ids: Column) -> Column:

@@ -54,7 +54,8 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def _powers(count: int, cache: list[np.ndarray] = [np.ones(1, np.uint64)]) -> np.ndarray:
+def powers(count: int, cache: list[np.ndarray] = [np.ones(1, np.uint64)]) -> np.ndarray:
+    """Weights of the places within a word."""
     if len(cache[0]) < count:
         steps = np.full(max(count, 1 << 12), _BASE, np.uint64)
         steps[0] = 1
@@ -80,7 +81,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     lead = starts[0]
     place = np.arange(lead, len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
-    values = _BYTE[text[lead:]] * _powers(int(place.max()) + 1)[place]
+    values = _BYTE[text[lead:]] * powers(int(place.max()) + 1)[place]
     values[apart[lead:]] = 0
     return mix(np.add.reduceat(values, starts - lead)), np.searchsorted(starts, inner)
 
