@@ -11,7 +11,8 @@ which rows can link at all. Three steps keep it far from comparing everything:
    part or two may be empty, so there are as many spare parts. The very few
    sets with more empty parts also send the first n-grams of their order, of
    which linked sets share at least one.
-2. Sets that met, directly or over others, form a cluster.
+2. The sets that meet in one part form a cluster. Near copies meet in many
+   parts; of clusters with the same members, one is kept.
 3. Within a cluster, blocks of rows are multiplied, two blocks in one task.
    Only links that join two groups leave a task, never all pairs.
 """
@@ -25,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -167,28 +168,29 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
     ship_package(docs.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             for first, last, hashes, begins in batch_words(batch.column(1)):
-                sizes, ids, keys = [], [], []
-                for grams in gram_sets(hashes, begins, n):
-                    sizes.append(len(grams))
-                    ids.append(set_id(grams) if len(grams) else None)
-                    new = len(grams) and ids[-1] not in seen
-                    keys.append(meeting_keys(grams, percent).view(np.int64) if new else np.zeros(0, np.int64))
-                    seen.add(ids[-1])
-                ends = np.cumsum([0, *map(len, keys)])
+                found = [(len(grams), set_id(grams) if len(grams) else None) for grams in gram_sets(hashes, begins, n)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                    [batch.column(0)[first:last], *(pa.array([x[i] for x in found], pa.int64()) for i in (0, 1))],
+                    ["doc_id", "n_shingles", "node"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, _, hashes, begins in batch_words(batch.column(1)):
+                nodes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for grams in gram_sets(hashes, begins, n):
+                    node = set_id(grams)
+                    if len(grams) and node not in seen:
+                        seen.add(node)
+                        keys.append(meeting_keys(grams, percent))
+                        nodes.append(np.full(len(keys[-1]), node))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(keys).view(np.int64))], ["node", "key"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = saved(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long, keys array<long>"), "jaccard")
-    met = sets.select("node", F.explode("keys").alias("key"))
-    pivots = met.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("greatest")).filter("least < greatest")
-    clusters = connected_components(met.join(pivots, "key").select("node", F.col("least").alias("root")))
-    links = _cluster_links(rows, sets, clusters, n, percent)
+    sets = saved(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "jaccard")
+    links = _cluster_links(rows, sets, _clusters(rows.mapInArrow(meet, "node long, key long")), n, percent)
     groups = connected_components(links).select(F.col("node").alias("member"), "root")
     placed = sets.select("doc_id", "n_shingles", "node").join(groups, F.col("node") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("node"))
@@ -197,10 +199,19 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _cluster_links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, n: int, percent: int) -> DataFrame:
+def _clusters(met: DataFrame) -> DataFrame:
+    """``node, cluster`` for each key that two sets or more have sent, without clusters that repeat another's members."""
+    same, half = Window.partitionBy("key"), (1 << 31) - 1
+    marks = {"least": F.min("node"), "greatest": F.max("node"), "size": F.count("node"),
+             "low": F.sum(F.xxhash64("node").bitwiseAND(half)), "high": F.sum(F.shiftright(F.xxhash64("node"), 32))}
+    shared = saved(met.select("node", "key", *[mark.over(same).alias(name) for name, mark in marks.items()])
+                   .filter("least < greatest"), "jaccard")
+    kept = shared.groupBy(*marks).agg(F.min("key").alias("key")).select("key")
+    return shared.join(kept, "key", "left_semi").select("node", F.col("key").alias("cluster")).distinct()
+
+
+def _cluster_links(rows: DataFrame, sets: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """``node, root`` for the links found in each cluster of sets that have met."""
-    members = saved(clusters.select("node", F.col("root").alias("cluster")).unionByName(
-        clusters.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct()), "jaccard")
     # One document stands for each set; its n-grams are read again only here.
     chosen = saved(sets.groupBy("node").agg(F.min("doc_id").alias("chosen"), F.max("n_shingles").alias("size"))
                    .join(members, "node"), "jaccard")
