@@ -88,7 +88,7 @@ def parse_genres(c: Column | str) -> Column:
     """Pipe-joined genres to a clean list; '(no genres listed)' gives []."""
     text = clean_text(c)
     return F.when((text == "") | (text == NO_GENRES), F.array().cast("array<string>")) \
-        .otherwise(clean_list(F.split(text, "\\|", -1)))
+        .otherwise(clean_list(F.split(_col(c), "\\|", -1)))
 
 
 def normalize_flag(c: Column | str) -> Column:

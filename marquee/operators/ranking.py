@@ -67,9 +67,14 @@ def positions_within_groups(df: DataFrame, keys: list[str], order: list[str | tu
     raw_bucket = F.floor((value - F.col(lo)) / span * F.col(nb))
     with_bucket = joined.withColumn(
         bucket,
-        F.when((F.col(nb) <= 1) | (span <= 0) | value.isNull(), F.lit(0))
+        F.when((F.col(nb) <= 1) | (span <= 0), F.lit(0))
+         # Nulls sort first in ascending order and last in descending order.
+         .when(value.isNull(), F.col(nb) - 1 if first_desc else F.lit(0))
          .otherwise(F.least(F.col(nb) - 1, raw_bucket)).cast("long"))
 
+    if keys:
+        # Else the window would keep the join's partitioning and gather a whole group again.
+        with_bucket = with_bucket.repartition(*keys, bucket)
     local = Window.partitionBy(*keys, bucket).orderBy(*[_order_expr(o) for o in order])
     ranked = with_bucket.withColumn("__local", F.row_number().over(local))
 
@@ -77,6 +82,6 @@ def positions_within_groups(df: DataFrame, keys: list[str], order: list[str | tu
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
     out = (ranked.join(offsets.select(*keys, bucket, "__offset"), [*keys, bucket], "inner")
-                 .withColumn(position_col, (F.col("__local") + F.col("__offset")).cast("int"))
-                 .withColumn(count_col, F.col(cnt).cast("int")))
+                 .withColumn(position_col, (F.col("__local") + F.col("__offset")).cast("long"))
+                 .withColumn(count_col, F.col(cnt).cast("long")))
     return out.drop(lo, hi, cnt, nb, bucket, "__local", "__offset")

@@ -71,6 +71,7 @@ def split_timeline(clean: DataFrame, min_n: int = 5, ratio: float = 0.7, min_his
     """Each kept user's rows with ``ord`` (1-based position), ``n`` and ``b``."""
     ranked = positions_within_groups(clean, ["user_id"], TIMELINE_ORDER, "ord", "n",
                                      rows_per_task=rows_per_task)
+    ranked = ranked.withColumns({"ord": F.col("ord").cast("int"), "n": F.col("n").cast("int")})
     with_b = ranked.withColumn("b", history_length(F.col("n"), ratio, min_hist, min_future))
     return with_b.where((F.col("n") >= min_n) & (F.col("b") >= min_hist)
                         & (F.col("b") >= 1) & (F.col("n") - F.col("b") >= min_future))

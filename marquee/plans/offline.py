@@ -131,11 +131,11 @@ def per_user_split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     index = tr.split_per_user(
         labelled.select("user_id", "movie_id", "timestamp", "future_event_order"),
         ["timestamp", "movie_id", "future_event_order"])
-    features = labelled.select("user_id", "movie_id", "timestamp", "future_event_order", "rating_raw",
-                               "rating_jittered", "label", "user_embedding", "movie_embedding")
-    feats = features.withColumnRenamed("future_event_order", "feo")
+    feats = labelled.select("user_id", "future_event_order", "rating_raw", "rating_jittered", "label",
+                            "user_embedding", "movie_embedding")
     attached = tr.attach_features(index.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                                              & F.col("timestamp").isNotNull()), feats)
+                                              & F.col("timestamp").isNotNull()), feats,
+                                  ("user_id", "future_event_order"))
     result = attached.select("user_id", "future_event_order", "movie_id", "timestamp",
                              F.col("feat_rating_raw").alias("rating_raw"),
                              F.col("feat_rating_jittered").alias("rating_jittered"),
@@ -252,7 +252,7 @@ def bootstrap_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def publish_offline_samples(spark: SparkSession, future: DataFrame, profiles: DataFrame, items: DataFrame,
                             root: str, version: str = PROFILE_VERSION, table: str | None = None,
-                            rows_per_file: int = 50_000) -> dict:
+                            rows_per_file: int = 50_000, inputs: dict | None = None) -> dict:
     """Offline sample job: fuse profiles, join, publish a new immutable dataset version."""
     require_columns(future, ["user_id", "movie_id", "rating", "timestamp", "event_time", "future_event_order"],
                     "future events")
@@ -265,20 +265,27 @@ def publish_offline_samples(spark: SparkSession, future: DataFrame, profiles: Da
         return write_parquet_parts(samples, path, rows_per_file)
 
     manifest = versions.publish(spark, root, write, {
-        "kind": "offline_samples", "inputs": {"profile_version": version},
+        "kind": "offline_samples", "inputs": {**(inputs or {}), "profile_version": version},
         "parameters": {"long_weight": 0.4, "short_weight": 0.6, "rows_per_file": rows_per_file}})
     if table:
         append_table(spark.read.parquet(manifest["data_path"]), table)
+    else:
+        spark.read.parquet(manifest["data_path"]).write.mode("append").parquet(f"{root}/samples_table")
     return manifest
 
 
-def build_offline_samples(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Whole offline sample job; returns the published version's rows."""
+def build_offline_samples(spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None) -> DataFrame:
+    """Whole offline sample job; returns the published version's rows.
+
+    The rows are also appended to the samples table: ``table`` in the catalog,
+    or else the folder ``samples_table`` under ``root``.
+    """
     tl = timeline(spark, data_dir)
     items = clean_movie_vectors(spark, data_dir)
     vectors = prof.user_vectors(rat.history_features(tl), items, ITEM_WIDTH)
     root = root or new_work_dir(spark, "offline_samples")
-    manifest = publish_offline_samples(spark, rat.future_events(tl), vectors, items, root)
+    manifest = publish_offline_samples(spark, rat.future_events(tl), vectors, items, root, table=table,
+                                       inputs={"data_dir": data_dir, "tables": ["ratings", "movie_vectors"]})
     return spark.read.parquet(manifest["data_path"]).select(*SAMPLE_COLUMNS)
 
 

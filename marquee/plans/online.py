@@ -14,7 +14,7 @@ from marquee.operators import retrieval as rt
 from marquee.operators.training import split_by_position as positional_split
 from marquee.operators.training import watch_label
 from marquee.plans.offline import clean_movie_vectors
-from marquee.session import new_work_dir
+from marquee.session import materialize, new_work_dir
 from marquee.sources import versions
 from marquee.sources.sinks import write_parquet_parts, write_splits
 from marquee.sources.store import Store
@@ -46,10 +46,16 @@ def decided_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.validate_events(ev.parse_event_batches(requests), requests)
 
 
-def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An accept/reject decision, with its reason, for every event and unreadable body."""
-    return decided_events(spark, data_dir).select(
+def validate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An accept/reject decision, with its reason, for every event and unreadable body.
+
+    Rejected rows are also written to a ``rejects`` table, under ``out_dir`` or a fresh work folder.
+    """
+    decided = decided_events(spark, data_dir).select(
         "request_id", "kind", "position", "user_id", "session_id", "event_type", "reject_reason")
+    out = out_dir or new_work_dir(spark, "validate_events")
+    write_parquet_parts(decided.where(F.col("reject_reason").isNotNull()), f"{out}/rejects")
+    return decided
 
 
 def track_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,17 +196,22 @@ def publish_online_samples(spark: SparkSession, exports: DataFrame, snapshots: D
                            root: str, coverage: float = 0.8) -> dict:
     """Online sample job: new export versions only, as-of join, coverage report, publish.
 
-    The registry remembers the last input version; export versions whose
-    files found no eligible snapshot are recorded as skipped.
+    The registry remembers the last input version, the one with the latest
+    time whatever the form of its stamp; export versions whose files found no
+    eligible snapshot are recorded as skipped. Without newer versions, nothing
+    is published and the latest manifest is returned.
     """
 
     store = Store(spark, root)
-    last = versions.read_registry(store).get("last_input_version")
+    registry = versions.read_registry(store)
+    last = registry.get("last_input_version")
     fresh = on.read_new_versions(exports, last).drop("export_time")
+    if registry.get("latest") and fresh.isEmpty():
+        return versions.resolve_version(spark, root)
     users = on.asof_user_vectors(fresh, snapshots, coverage, VECTOR_WIDTH)
     samples = on.online_samples(fresh, users, items)
-    report = on.coverage_report(fresh, snapshots, coverage, VECTOR_WIDTH)
-    summary = report.agg(F.max("export_version").alias("last"),
+    report = materialize(on.coverage_report(fresh, snapshots, coverage, VECTOR_WIDTH))
+    summary = report.agg(F.max_by("export_version", export_version_time("export_version")).alias("last"),
                          F.sort_array(F.collect_set(F.when(F.size("versions_consulted") == 0,
                                                            F.col("export_version")))).alias("skipped")).first()
 

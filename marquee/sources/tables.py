@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.session import ensure_utc
+
 L, S, D = T.LongType(), T.StringType(), T.DoubleType()
 TS = T.TimestampType()
 
@@ -88,7 +90,8 @@ def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType | No
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
+    """Read raw table ``name`` from ``data_dir`` with its declared schema, times in UTC."""
+    ensure_utc(spark)
     return read_parquet_table(spark, table_path(data_dir, name), RAW_SCHEMAS[name], columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import events as ev
 from marquee.sources.store import Store
-from marquee.streaming.tables import read_appends, write_batch
+from marquee.streaming.tables import write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -149,4 +149,4 @@ def read_exports(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 __all__ = ["start_user_state", "start_session_state", "start_window_counts", "start_popular_movies",
-           "start_export", "read_exports", "read_appends"]
+           "start_export", "read_exports"]
