@@ -7,10 +7,10 @@ which rows can link at all. Three steps keep it far from comparing everything:
 1. Rows that may link are found without loss. Two sets of at most ``n``
    n-grams that link differ in at most ``D(n)`` of them. Cut the range of
    n-gram hashes into more than ``D(n)`` parts, and at least one part is equal
-   in both. So each set sends a hash of every part, and equal parts meet. A
-   part or two may be empty, so there are as many spare parts. The very few
-   sets with more empty parts also send the first n-grams of their order, of
-   which linked sets share at least one.
+   in both. So each set sends a hash of every part, and equal parts meet. Parts
+   of fewer than two n-grams say too little and aren't sent; there are enough
+   spare parts to make up for them. The few sets in which there are not also
+   send the first n-grams of their order, of which linked sets share one.
 2. The sets that meet in one part form a cluster. Near copies meet in many
    parts; of clusters with the same members, one is kept.
 3. Within a cluster, blocks of rows are multiplied, two blocks in one task.
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -62,41 +63,49 @@ def set_id(grams: np.ndarray) -> int:
     return int((mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64))
 
 
-def spare_parts(parts: int) -> int:
-    """How many of so many parts may be empty without all equal parts being empty ones."""
-    return 1 if parts < 10 else 2
+def may_differ(size: int, percent: int) -> int:
+    """In how many n-grams two sets that link can differ if the larger has ``size``."""
+    return 2 * size * (100 - percent) // (100 + percent)
 
 
 @lru_cache(1 << 16)
-def part_counts(size: int, percent: int) -> list[int]:
-    """Into how many parts a set of ``size`` is cut, for each size that a partner may have.
+def parts_for(size: int, percent: int) -> int:
+    """Into how many parts sets are cut when the larger of a pair has ``size`` n-grams, on a coarse scale."""
+    differ = may_differ(size, percent)
+    if not differ:
+        return 1
+    parts, step = differ + 2, max(1, differ // 16)
+    while parts < 1.4 * differ + 3:
+        small = parts * exp(-size / parts) * (1 + size / parts)
+        if parts - differ > small + 2 * sqrt(small) + 1:
+            break
+        parts += step
+    scale = 1 << max(0, parts.bit_length() - 3)
+    return -(-parts // scale) * scale
 
-    Counts are rounded up to a coarse scale, so that one or two suffice.
-    """
-    def scaled(n: int) -> int:
-        differ = 2 * n * (100 - percent) // (100 + percent)
-        if not differ:
-            return 1
-        needed = differ + 1 + (1 if differ < 7 else 2)
-        step = 1 << max(0, needed.bit_length() - 3)
-        return -(-needed // step) * step
-    largest = 100 * size // percent
-    counts, n = [], size
+
+@lru_cache(1 << 16)
+def part_counts(size: int, percent: int) -> dict[int, int]:
+    """Every number of parts that a pair with a set of ``size`` may use, and how many are equal at least."""
+    largest, n, counts = 100 * size // percent, size, {}
     while n <= largest:
-        counts.append(scaled(n))
-        n += max(1, n // 64)
-    return sorted({*counts, scaled(largest)} - {1})
+        step = max(1, n // 64)
+        for at in (n, min(n + step - 1, largest)):
+            parts = parts_for(at, percent)
+            counts[parts] = min(counts.get(parts, parts), parts - may_differ(min(n + step - 1, largest), percent))
+        n += step
+    return {parts: equal for parts, equal in counts.items() if parts > 1}
 
 
 def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of which two sets share at least one if they link and differ."""
-    sums = np.concatenate([[0], np.cumsum(mix(grams), dtype=np.uint64)]).astype(np.uint64)
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64))
     keys, gap = [], False
-    for parts in part_counts(len(grams), percent):
+    for parts, equal in part_counts(len(grams), percent).items():
         edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
         at = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
-        full = np.flatnonzero(np.diff(at))
-        gap |= parts - len(full) > spare_parts(parts)
+        full = np.flatnonzero(np.diff(at) > 1)
+        gap |= parts - len(full) >= equal
         keys.append(mix(sums[at[full + 1]] - sums[at[full]] + mix((full + parts * 1_000_003).astype(np.uint64))))
     if gap:
         keys.append(mix(grams[:len(grams) - -(-percent * len(grams) // 100) + 1] ^ np.uint64(0x5DEECE66D)))
