@@ -11,8 +11,11 @@ which rows can link at all. Three steps keep it far from comparing everything:
    of fewer than two n-grams say too little and aren't sent; there are enough
    spare parts to make up for them. The few sets in which there are not also
    send the first n-grams of their order, of which linked sets share one.
-2. The sets that meet in one part form a cluster. Near copies meet in many
-   parts; of clusters with the same members, one is kept.
+2. Two sets that link have more than one part in common. So each set can spare
+   some parts and still meet the other: it gives up those that most sets share.
+   What then still meets, directly or through others, forms a cluster, and each
+   set is in one cluster only. Documents that merely quote the same passages
+   mostly fall apart here.
 3. Within a cluster, blocks of rows are multiplied, two blocks in one task.
    Only links that join two groups leave a task, never all pairs.
 """
@@ -97,19 +100,27 @@ def part_counts(size: int, percent: int) -> dict[int, int]:
     return {parts: equal for parts, equal in counts.items() if parts > 1}
 
 
-def meeting_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share at least one if they link and differ."""
+def meeting_keys(grams: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that sets which link and differ have in common, and the family of each hash.
+
+    A family is one way to cut the set, as ``parts << 32 | spare``. Whatever
+    the order of all hashes, two linked sets still share one if each gives up
+    the last ``spare`` of a family.
+    """
     sums = np.append(np.zeros(1, np.uint64), np.cumsum(mix(grams), dtype=np.uint64))
-    keys, gap = [], False
+    keys, families, gap = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], False
     for parts, equal in part_counts(len(grams), percent).items():
         edges = (np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
         at = np.concatenate([[0], np.searchsorted(grams, edges), [len(grams)]])
         full = np.flatnonzero(np.diff(at) > 1)
-        gap |= parts - len(full) >= equal
+        sent = equal - (parts - len(full))
+        gap |= sent <= 0
         keys.append(mix(sums[at[full + 1]] - sums[at[full]] + mix((full + parts * 1_000_003).astype(np.uint64))))
+        families.append(np.full(len(full), parts << 32 | max(sent - 1, 0)))
     if gap:
         keys.append(mix(grams[:len(grams) - -(-percent * len(grams) // 100) + 1] ^ np.uint64(0x5DEECE66D)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        families.append(np.zeros(len(keys[-1]), np.int64))
+    return np.concatenate(keys), np.concatenate(families)
 
 
 def links_within(sets: list[np.ndarray], percent: int, split: int = 0) -> list[tuple[int, int]]:
@@ -188,18 +199,21 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
         seen: set[int] = set()
         for batch in batches:
             for _, _, hashes, begins in batch_words(batch.column(1)):
-                nodes, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                nodes, keys, families = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for grams in gram_sets(hashes, begins, n):
                     node = set_id(grams)
                     if len(grams) and node not in seen:
                         seen.add(node)
-                        keys.append(meeting_keys(grams, percent))
-                        nodes.append(np.full(len(keys[-1]), node))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(keys).view(np.int64))], ["node", "key"])
+                        found = meeting_keys(grams, percent)
+                        keys.append(found[0])
+                        families.append(found[1])
+                        nodes.append(np.full(len(found[0]), node))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(keys).view(np.int64)),
+                                                  pa.array(np.concatenate(families))], ["node", "key", "family"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = saved(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "jaccard")
-    links = _cluster_links(rows, sets, _clusters(rows.mapInArrow(meet, "node long, key long")), n, percent)
+    links = _cluster_links(rows, sets, _clusters(rows.mapInArrow(meet, "node long, key long, family long")), n, percent)
     groups = connected_components(links).select(F.col("node").alias("member"), "root")
     placed = sets.select("doc_id", "n_shingles", "node").join(groups, F.col("node") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("node"))
@@ -209,14 +223,18 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
 
 
 def _clusters(met: DataFrame) -> DataFrame:
-    """``node, cluster`` for each key that two sets or more have sent, without clusters that repeat another's members."""
-    same, half = Window.partitionBy("key"), (1 << 31) - 1
-    marks = {"least": F.min("node"), "greatest": F.max("node"), "size": F.count("node"),
-             "low": F.sum(F.xxhash64("node").bitwiseAND(half)), "high": F.sum(F.shiftright(F.xxhash64("node"), 32))}
-    shared = saved(met.select("node", "key", *[mark.over(same).alias(name) for name, mark in marks.items()])
-                   .filter("least < greatest"), "jaccard")
-    kept = shared.groupBy(*marks).agg(F.min("key").alias("key")).select("key")
-    return shared.join(kept, "key", "left_semi").select("node", F.col("key").alias("cluster")).distinct()
+    """``node, cluster`` for the sets that share a key, directly or through others, once each has given up what it can spare."""
+    same = Window.partitionBy("key")
+    marks = {"least": F.min("node"), "greatest": F.max("node"), "holders": F.count("node")}
+    shared = (met.select("node", "key", "family", *[mark.over(same).alias(name) for name, mark in marks.items()])
+              .filter("least < greatest").groupBy("node", "family", "key").agg(F.max("holders").alias("holders")))
+    common = F.row_number().over(Window.partitionBy("node", "family").orderBy(F.desc("holders"), "key"))
+    kept = saved(shared.withColumn("common", common).filter(F.col("common") > F.col("family").bitwiseAND((1 << 32) - 1))
+                 .select("node", "key"), "jaccard")
+    first = kept.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).filter("root < last")
+    reached = connected_components(kept.join(first.select("key", "root"), "key").select("node", "root"))
+    return reached.select("node", F.col("root").alias("cluster")).unionByName(
+        reached.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
 
 
 def _cluster_links(rows: DataFrame, sets: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:

@@ -6,6 +6,15 @@ import pytest
 from marquee.llm.jaccard import meeting_keys
 
 
+def left_over(grams, percent, order):
+    """Keys of a set after it has given up what it can spare."""
+    keys, families = meeting_keys(grams, percent)
+    rank = np.lexsort((keys ^ order, families))
+    keys, families = keys[rank], families[rank]
+    place = np.arange(len(keys)) - np.searchsorted(families, families)
+    return keys[place >= (families & 0xFFFFFFFF)]
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90])
 def test_linked_sets_share_a_key(percent):
     draw = np.random.default_rng(3)
@@ -18,5 +27,6 @@ def test_linked_sets_share_a_key(percent):
         both = len(np.intersect1d(first, second))
         if 100 * both >= percent * len(np.union1d(first, second)) and both < max(len(first), len(second)):
             linked += 1
-            assert len(np.intersect1d(meeting_keys(first, percent), meeting_keys(second, percent)))
+            order = draw.integers(0, 2**64, dtype=np.uint64)
+            assert len(np.intersect1d(left_over(first, percent, order), left_over(second, percent, order)))
     assert linked > 300
