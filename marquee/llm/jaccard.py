@@ -66,15 +66,15 @@ def set_id(grams: np.ndarray) -> int:
     return int((mix(grams).sum(dtype=np.uint64) + np.uint64(len(grams))).astype(np.int64))
 
 
-def may_differ(size: int, percent: int) -> int:
-    """In how many n-grams two sets that link can differ if the larger has ``size``."""
-    return 2 * size * (100 - percent) // (100 + percent)
+def may_differ(size: int, other: int, percent: int) -> int:
+    """In how many n-grams two sets of these sizes can differ if they link."""
+    return (size + other) * (100 - percent) // (100 + percent)
 
 
 @lru_cache(1 << 16)
 def parts_for(size: int, percent: int) -> int:
     """Into how many parts sets are cut when the larger of a pair has ``size`` n-grams, on a coarse scale."""
-    differ = may_differ(size, percent)
+    differ = may_differ(size, size, percent)
     if not differ:
         return 1
     parts, step = differ + 2, max(1, differ // 16)
@@ -95,7 +95,7 @@ def part_counts(size: int, percent: int) -> dict[int, int]:
         step = max(1, n // 64)
         for at in (n, min(n + step - 1, largest)):
             parts = parts_for(at, percent)
-            counts[parts] = min(counts.get(parts, parts), parts - may_differ(min(n + step - 1, largest), percent))
+            counts[parts] = min(counts.get(parts, parts), parts - may_differ(size, min(n + step - 1, largest), percent))
         n += step
     return {parts: equal for parts, equal in counts.items() if parts > 1}
 
