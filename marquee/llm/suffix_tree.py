@@ -1,159 +1,154 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's alphabet is the corpus's most frequent words, a sign for the end of
-a text and one for all other words. A state is a context of up to ``DEPTH``
-signs. A context is retained when it occurs often enough and a divergence test
-says that the next sign depends on it beyond what the next shorter context
-tells. Each state's distribution is smoothed with that of the next shorter
-one. A text is scored sign by sign from the longest suffix of its past that is
-a state; a word outside the alphabet also costs its share among the other
-words, which comes from the counts of all words of the corpus.
+A state is a context of up to ``DEPTH`` words. Every phrase that occurs
+``LEAST_SEEN`` times takes part, however large the corpus. A context is
+retained when a divergence test says that the next word depends on it beyond
+what the next shorter context tells. Each state's distribution is smoothed with
+that of the next shorter one, which also shares out what is left for next words
+too rare to count. A text is scored word by word from the longest suffix of its
+past that is a state.
+
+The log probability of a text is a sum over its phrases: each adds what it
+changes as a context and as a context with its next word. So phrases are looked
+up one by one, and no state has to be traced through a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shared import saved, whole_text
+from marquee.llm.sieve import Sieve
 from marquee.llm.words import batch_words, mix
 from marquee.session import ship_package
 
 #: The token that ends each text, which no word's hash equals but by chance.
 END = int(mix(np.array([0xE0F], np.uint64)).view(np.int64)[0])
-#: Words with at least this share of all tokens belong to the alphabet: at most 250 of them.
-ALPHABET_SHARE = 1 / 250
-#: Words with at least this share are sent to all workers with their counts: at most a million.
+#: Words and phrases with at least this share of all tokens are sent to all workers: at most a million of each length.
 SENT_SHARE = 1e-6
-DEPTH = 2
-#: Share of all tokens before which a context must stand to be a state: at most 10,000 for each length.
-STATE_SHARE = 1e-4
+#: Words in the longest context.
+DEPTH = 4
+#: Occurrences from which a phrase is part of the tree.
+LEAST_SEEN = 10
 #: Divergence from the shorter context, in nats over all its occurrences, that retains a context.
 LEAST_GAIN = 10.0
 #: Weight of the shorter context's distribution, in occurrences.
 SMOOTHING = 20.0
+_PLACES = mix(np.arange(77, 77 + DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n``: how often each word hash, and the end of a text, occurs in ``docs.text``."""
+    """``key, n``: how often each word hash, and the end of a text, occurs in ``docs.text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [np.full(batch.num_rows, END)]
             parts += [hashes.view(np.int64) for _, _, hashes, _ in batch_words(batch.column(0))]
             words, counts = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts, pa.int64())], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts, pa.int64())], ["key", "n"])
 
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Vocabulary:
-    """Counts of the corpus, and the words sent to all workers. Sign 0 stands for other words, 1 for the end."""
+def phrases(hashes: np.ndarray, begins: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Keys of the phrases of 1 to ``DEPTH`` + 1 tokens that end at each token, its place in its text, and each text's start.
 
-    tokens: int
-    types: int
-    discount: float
-    words: np.ndarray
-    counts: np.ndarray
-    signs: np.ndarray
-
-    @classmethod
-    def of(cls, counts: DataFrame) -> Vocabulary:
-        tokens, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-        tokens = tokens or 0
-        sent = counts.filter((F.col("n") >= tokens * SENT_SHARE) | (F.col("word") == END)).orderBy("word").toPandas()
-        words, n = sent["word"].to_numpy(np.int64), sent["n"].to_numpy(np.int64)
-        own = (n >= tokens * ALPHABET_SHARE) & (words != END)
-        signs = np.where(own, 1 + np.cumsum(own), words == END)
-        return cls(tokens, types, (once + 0.5) / (once + 2 * twice + 1), words, n, signs)
-
-    @property
-    def base(self) -> int:
-        """One more than there are signs, so that contexts are numbers to this base."""
-        return int(self.signs.max(initial=1)) + 2
-
-    def read(self, hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Tokens of consecutive texts, their counts (-1: not sent) and signs, the context codes and each text's start."""
-        tokens = np.insert(hashes.view(np.int64), begins[1:], END)
-        starts = begins[:-1] + np.arange(len(begins) - 1)
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-            sent = self.words[at] == tokens
-            counts, signs = np.where(sent, self.counts[at], -1), np.where(sent, self.signs[at], 0)
-        else:
-            counts, signs = np.full(len(tokens), -1), np.zeros(len(tokens), np.int64)
-        signs[np.append(starts[1:], len(tokens)) - 1] = 1
-        place = np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens))))
-        codes = [np.zeros(len(tokens), np.int64)]
-        for length in range(1, DEPTH + 1):
-            code = codes[-1].copy()
-            code[length:] += (signs[:-length] + 1) * self.base ** (length - 1)
-            codes.append(np.where(place >= length, code, codes[-1]))
-        return tokens, counts, signs, codes, starts
-
-
-def context_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """``context, sign, n`` for all contexts of up to ``DEPTH`` signs that occur often enough to be states.
-
-    A context is a number whose digits are its signs plus one, the latest sign last.
+    A word's key is its hash. Where a text has too few tokens before a place, the key has no meaning.
+    """
+    tokens = np.insert(hashes.view(np.int64), begins[1:], END).view(np.uint64)
+    starts = begins[:-1] + np.arange(len(begins) - 1)
+    keys = [tokens]
+    for length in range(1, DEPTH + 1):
+        longer = keys[-1].copy()
+        longer[length:] += tokens[:-length] * _PLACES[length]
+        keys.append(longer)
+    return keys, np.arange(len(tokens)) - np.repeat(starts, np.diff(np.append(starts, len(tokens)))), starts
+
+
+def pair_counts(docs: DataFrame, words: Broadcast) -> DataFrame:
+    """``key, n``: how often each pair of neighbouring tokens occurs that the sieve ``words`` lets through."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes, begins in batch_words(batch.column(0)):
+                keys, place, _ = phrases(hashes, begins)
+                often = words.value(keys[0])
+                often[1:] &= often[:-1] & (place[1:] > 0)
+                often[:1] = False
+                pairs, n = np.unique(keys[1][often], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
+
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def phrase_counts(docs: DataFrame, pairs: Broadcast) -> DataFrame:
+    """``key, context, suffix, length, n``: all phrases of two tokens or more that occur often enough.
+
+    ``context`` is the phrase without its last token, ``suffix`` the phrase
+    without its first. A phrase can only be frequent if all its pairs are.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = vocabulary.value.base
         for batch in batches:
             for _, _, hashes, begins in batch_words(batch.column(0)):
-                _, _, signs, codes, _ = vocabulary.value.read(hashes, begins)
-                seen = [codes[0] * base + signs] + [longer[own] * base + signs[own] for shorter, longer in zip(codes, codes[1:], strict=False)
-                                                    for own in [longer != shorter]]
-                pairs, n = np.unique(np.concatenate(seen), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs // base), pa.array(pairs % base), pa.array(n, pa.int64())],
-                                                 ["context", "sign", "n"])
+                keys, place, _ = phrases(hashes, begins)
+                at = np.flatnonzero(place > 0)
+                at = at[pairs.value(keys[1][at])]
+                for length in range(2, DEPTH + 2):
+                    found, first, n = np.unique(keys[length - 1][at], return_index=True, return_counts=True)
+                    last, shorter = at[first], keys[length - 2]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(x.view(np.int64)) for x in (found, shorter[last - 1], shorter[last])),
+                         pa.array(np.full(len(found), length, np.int32)), pa.array(n, pa.int64())], ["key", "context", "suffix", "length", "n"])
+                    at = at[1:][(np.diff(at) == 1) & (place[at[1:]] >= length)]
 
-    counted = saved(docs.select("text").mapInArrow(count, "context long, sign long, n long")
-                    .groupBy("context", "sign").agg(F.sum("n").alias("n")), "suffix_tree")
-    often = counted.groupBy("context").agg(F.sum("n").alias("seen")).filter(
-        (F.col("seen") >= vocabulary.value.tokens * STATE_SHARE) | (F.col("context") == 0)).select("context")
-    return counted.join(often, "context")
+    return docs.select("text").mapInArrow(count, "key long, context long, suffix long, length int, n long").groupBy(
+        "key", "context", "suffix", "length").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST_SEEN)
 
 
-def grow_tree(counted: pd.DataFrame, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """The state of every context code, and each state's chance of every next sign.
+def grow_tree(words: DataFrame, counted: DataFrame) -> DataFrame:
+    """``key, n, gain``: what each phrase adds to the log10 probability of a text beyond that of its single words.
 
-    Contexts are tried from short to long; the longest retained one that ends
-    a context is its state.
+    ``words`` has ``key, n, chance``. Contexts are tried from short to long.
     """
-    size, states = base - 1, {0: 0}
-    chances = []
-
-    def shorter(context: int) -> int:
-        power = 1
-        while power * base <= context:
-            power *= base
-        return context % power
-
-    for context, rows in [(0, counted[counted["context"] == 0]), *counted[counted["context"] > 0].groupby("context")]:
-        table = np.bincount(rows["sign"], rows["n"], size)
-        if context == 0:
-            chances.append((table + 1 / size) / (table.sum() + 1))
-            continue
-        suffix = shorter(context)
-        while suffix not in states:
-            suffix = shorter(suffix)
-        known = chances[states[suffix]]
-        chance = (table + SMOOTHING * known) / (table.sum() + SMOOTHING)
-        if (table * np.log(chance / known)).sum() >= LEAST_GAIN:
-            states[context] = len(chances)
-            chances.append(chance)
-    state_of = np.zeros(base ** DEPTH, np.int64)
-    for context in range(1, len(state_of)):
-        state_of[context] = states[context] if context in states else state_of[shorter(context)]
-    return state_of, np.array(chances)
+    known, gains = words, [words.select("key", "n", F.lit(0.0).alias("gain"))]
+    for length in range(2, DEPTH + 2):
+        nexts = counted.filter(F.col("length") == length).select("key", "context", "suffix", "n").join(
+            known.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter")), "suffix")
+        sums = nexts.groupBy("context").agg(
+            F.sum("n").alias("listed"), F.greatest(1 - F.sum("shorter"), F.lit(1e-9)).alias("rest"),
+            F.sum(F.col("n") * F.log(F.col("n") / F.col("shorter") + SMOOTHING)).alias("fit"))
+        seen = F.col("seen") + SMOOTHING
+        states = sums.join(known.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context").withColumn(
+            "left", F.col("seen") - F.col("listed")).withColumn(
+            "back", (F.col("left") / F.col("rest") + SMOOTHING) / seen).filter(
+            F.col("fit") - F.col("listed") * F.log(seen) + F.col("left") * F.log("back") >= LEAST_GAIN)
+        states = saved(states.select("context", "seen", "back"), "suffix_tree")
+        chance = F.coalesce((F.col("n") + SMOOTHING * F.col("shorter")) / seen, "shorter")
+        known = saved(nexts.join(states, "context", "left").select(
+            "key", "n", chance.alias("chance"), F.coalesce(F.log10(chance / F.col("shorter") / F.col("back")), F.lit(0.0)).alias("gain")), "suffix_tree")
+        gains += [known.select("key", "n", "gain"), states.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"), F.log10("back").alias("gain"))]
+    return reduce(DataFrame.unionAll, gains).groupBy("key").agg(F.sum("n").alias("n"), F.sum("gain").alias("gain"))
+
+
+@dataclass
+class Sent:
+    """The most frequent words and phrases, sorted by key, and a sieve of all phrases."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    gains: np.ndarray
+    sieve: Sieve
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key stands, and whether it is there at all."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
 
 
 def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,56 +160,74 @@ def score_texts(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id", tex
     all unknown words as one type. A null text is empty: only its end counts.
     Rows that repeat both id and text are one document.
 
-    Frequent words, of which there can be only so many, are looked up in each
-    worker; all others are joined to the corpus's counts by a shuffle.
+    The most frequent words and phrases, of which there can be only so many,
+    are looked up in each worker; all others are joined by a shuffle.
     """
     ship_package(docs.sparkSession)
+    send = docs.sparkSession.sparkContext.broadcast
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"), learn_from.alias("learnt"))
     taught = rows.filter("learnt").select("text")
     counts = saved(word_counts(taught), "suffix_tree")
-    model = Vocabulary.of(counts)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(model)
-    tree = docs.sparkSession.sparkContext.broadcast(grow_tree(context_counts(taught, vocabulary).toPandas(), model.base))
-    total = max(model.tokens, 1)
-    flat = np.log10(model.tokens + 0.1 * (model.types + 1))
-    unknown = max(model.discount * model.types, 0.5) / total
-    own = model.counts[model.signs > 0]
-    other = max(1 - (own - model.discount).sum() / total, unknown)
+    tokens, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    tokens, discount = tokens or 0, (once + 0.5) / (once + 2 * twice + 1)
+    total = max(tokens, 1)
+    often = F.col("n") >= LEAST_SEEN
+    pairs = saved(pair_counts(taught, send(Sieve.of(counts.filter(often)))).filter(often).select("key"), "suffix_tree")
+    counted = saved(phrase_counts(taught, send(Sieve.of(pairs))), "suffix_tree")
+    entries = saved(grow_tree(counts.withColumn("chance", (F.col("n") - discount) / total), counted), "suffix_tree")
+    top = entries.filter((F.col("n") >= tokens * SENT_SHARE) | (F.col("key") == END)).orderBy("key").toArrow()
+    keys = top["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    columns = [keys[order], top["n"].to_numpy()[order], top["gain"].to_numpy()[order]]
+    if not len(keys):
+        columns = [np.array([END]).view(np.uint64), np.zeros(1, np.int64), np.zeros(1)]
+    model = send(Sent(*columns, Sieve.of(counted)))
+    flat = np.log10(tokens + 0.1 * (types + 1))
+    unknown = max(discount * types, 0.5) / total
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state_of, chances = tree.value
-        logs = np.log10(chances)
+        sent = model.value
+        bases = np.log10(sent.counts + 0.1) - flat
+        trees = np.log10(np.where(sent.counts > 0, sent.counts - discount, 1) / total) + sent.gains
         for batch in batches:
             for first, last, hashes, begins in batch_words(batch.column("text")):
-                tokens, n, signs, codes, starts = vocabulary.value.read(hashes, begins)
-                sent, rare = n > 0, np.flatnonzero(n < 0)
-                seen = np.where(sent, n, 1)
-                base = np.where(sent, np.log10(seen + 0.1) - flat, 0)
-                tree_score = logs[state_of[codes[-1]], signs]
-                tree_score = tree_score + np.where(sent & (signs == 0), np.log10((seen - model.discount) / total / other), 0)
-                ids, keys = batch.column("doc_id")[first:last], batch.column("text_key")[first:last]
-                whole = [keys, *map(pa.array, (np.zeros(last - first, np.int64), np.diff(np.append(starts, len(tokens))),
-                                               np.add.reduceat(sent.astype(np.int64), starts), np.add.reduceat(base, starts),
-                                               np.add.reduceat(tree_score, starts)))]
-                yield pa.RecordBatch.from_arrays([ids, keys, *whole], NAMES)
-                at = pa.array(np.searchsorted(starts, rare, "right") - 1)
-                none = np.zeros(len(rare), np.int64)
-                yield pa.RecordBatch.from_arrays([ids.take(at), keys.take(at), *map(pa.array, (
-                    tokens[rare], none + 1, none, none, none.astype(float), none.astype(float)))], NAMES)
+                keys, place, starts = phrases(hashes, begins)
+                at, there = sent.find(keys[0])
+                there &= sent.counts[at] > 0
+                base, tree = np.where(there, bases[at], 0), np.where(there, trees[at], 0)
+                asked = [np.flatnonzero(~there)]
+                ends = np.flatnonzero(place > 0)
+                for length in range(2, DEPTH + 2):
+                    ends = ends[sent.sieve(keys[length - 1][ends])]
+                    at, found = sent.find(keys[length - 1][ends])
+                    tree[ends[found]] += sent.gains[at[found]]
+                    asked.append(ends[~found])
+                    ends = ends[1:][(np.diff(ends) == 1) & (place[ends[1:]] >= length)]
+                ids, texts = batch.column("doc_id")[first:last], batch.column("text_key")[first:last]
+                whole = [np.zeros(last - first, np.int64), np.zeros(last - first, np.int32), np.diff(np.append(starts, len(place))),
+                         np.add.reduceat(there.astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(tree, starts)]
+                yield pa.RecordBatch.from_arrays([ids, texts, *map(pa.array, whole)], NAMES)
+                places = np.concatenate(asked)
+                own = pa.array(np.searchsorted(starts, places, "right") - 1)
+                none = np.zeros(len(places), np.int64)
+                kinds = np.repeat(np.array([1, 2], np.int32), [len(asked[0]), len(places) - len(asked[0])])
+                wanted = np.concatenate([x[y] for x, y in zip(keys, asked, strict=True)]).view(np.int64)
+                yield pa.RecordBatch.from_arrays([ids.take(own), texts.take(own), *map(pa.array, (
+                    wanted, kinds, none, none, none.astype(float), none.astype(float)))], NAMES)
 
     parts = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        score, "doc_id long, text_key long, token long, rare long, n_tokens long, n_known long, base double, tree double")
-    joined = parts.join(counts, F.col("token") == F.col("word"), "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = F.col("rare")
-    share = F.when(n > 0, (n - model.discount) / total).otherwise(unknown) / other
-    copies = F.count_if(F.col("rare") == 0)
+        score, "doc_id long, text_key long, key long, kind int, n_tokens long, n_known long, base double, tree double")
+    joined = parts.join(entries, "key", "left")
+    n, word = F.coalesce("n", F.lit(0)), F.col("kind") == 1
+    share = F.when(n > 0, (n - discount) / total).otherwise(unknown)
+    copies = F.count_if(F.col("kind") == 0)
+    gain = F.when(F.col("kind") > 0, F.coalesce("gain", F.lit(0.0))).otherwise(0.0)
     return joined.groupBy("doc_id", "text_key").agg(
         (F.sum("n_tokens") / copies).cast("long").alias("n_tokens"),
-        (F.sum(F.col("n_known") + F.when(n > 0, rare).otherwise(0)) / copies).cast("long").alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.sum(F.col("base") + rare * (F.log10(n + 0.1) - float(flat))) / copies).alias("base_score"),
-        (F.sum(F.col("tree") + rare * F.log10(share)) / copies).alias("score")).drop("text_key")
+        (F.sum(F.col("n_known") + F.when(word & (n > 0), 1).otherwise(0)) / copies).cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.sum(F.col("base") + F.when(word, F.log10(n + 0.1) - float(flat)).otherwise(0.0)) / copies).alias("base_score"),
+        (F.sum(F.col("tree") + gain + F.when(word, F.log10(share)).otherwise(0.0)) / copies).alias("score")).drop("text_key")
 
 
-NAMES = ["doc_id", "text_key", "token", "rare", "n_tokens", "n_known", "base", "tree"]
+NAMES = ["doc_id", "text_key", "key", "kind", "n_tokens", "n_known", "base", "tree"]

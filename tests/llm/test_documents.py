@@ -111,6 +111,54 @@ def test_scores_match_single_word_counts_and_beat_them_on_repeated_text(odd_docu
         assert row.score < 0
 
 
+def test_scores_know_phrases_of_words_that_are_rare_in_the_corpus(spark):
+    import random
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(2000)]
+    phrase = ["copper", "kettle", "whistles", "softly", "tonight"]
+    texts = [" ".join(draw.choices(words, k=400) + phrase + draw.choices(words + phrase, k=400)) for _ in range(40)]
+    asked = [" ".join(phrase), " ".join(phrase[i] for i in (3, 0, 2, 4, 1))]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 40).filter("doc_id >= 40").collect()}
+    assert found[40].base_score == pytest.approx(found[41].base_score)
+    assert found[40].score > found[41].score + 8
+
+
+def test_scores_follow_the_longest_context_that_is_a_state(spark):
+    import math
+    from functools import cache
+    texts = ["a b c d e f", "a b c x", "b c d", "c a b", "d e a b c d", "x", "a b y"] * 12 + ["once a b c", "twice", "twice"]
+    learnt = [(*text.split(), None) for text in texts]
+    counts = Counter(t[i:i + n] for t in learnt for n in range(1, 6) for i in range(len(t) - n + 1))
+    words = {g[0]: n for g, n in counts.items() if len(g) == 1}
+    total, once, twice = sum(words.values()), sum(n == 1 for n in words.values()), sum(n == 2 for n in words.values())
+    discount = (once + 0.5) / (once + 2 * twice + 1)
+
+    @cache
+    def state(context):
+        nexts = {g[-1]: n for g, n in counts.items() if g[:-1] == context and n >= 10}
+        if not nexts:
+            return None
+        left, seen = counts[context] - sum(nexts.values()), counts[context] + 20
+        rest = max(1 - sum(chance(context[1:], w) for w in nexts), 1e-9)
+        back = (left / rest + 20) / seen
+        here = {w: (n + 20 * chance(context[1:], w)) / seen for w, n in nexts.items()}
+        gain = sum(n * math.log(here[w] / chance(context[1:], w)) for w, n in nexts.items()) + left * math.log(back)
+        return (here, back) if gain >= 10 else None
+
+    def chance(context, word):
+        if not context:
+            return (words[word] - discount) / total if word in words else max(discount * len(words), 0.5) / total
+        found = state(context)
+        return chance(context[1:], word) if not found else found[0][word] if word in found[0] else found[1] * chance(context[1:], word)
+
+    asked = ["a b c d e f", "a b c x b", "d e a b c d e", "", "never seen a b c never", "f x c a b twice"]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    for row in score_texts(docs, F.col("doc_id") < len(texts)).collect():
+        tokens = (*(texts + asked)[row.doc_id].split(), None)
+        assert row.score == pytest.approx(sum(math.log10(chance(tokens[max(i - 4, 0):i], w)) for i, w in enumerate(tokens)))
+
+
 def test_repeated_passage_is_found_in_the_later_document_only(odd_documents):
     found = repeated_passages(odd_documents.filter("doc_id in (3, 6, 9, 10)"))
     (row,) = found.collect()
