@@ -1,103 +1,164 @@
-"""Repeated passages, found by content-defined chunking.
+"""Repeated passages, found by seeds that every long passage holds.
 
-A gear hash rolls over the last 16 bytes of a text; where its top bits are
-zero, a chunk ends. Cuts depend on the text around them alone, so a passage is
-cut the same way wherever it stands, and an insertion shifts nothing but the
-chunks it touches. Chunks are compared by digest.
+A seed is ``SEED`` words in a row. Of every ``WINDOW`` neighbouring places in a
+text, the one with the smallest hash begins a seed. That depends on the words
+there alone, so each passage of ``SEED + WINDOW - 1`` = 50 words holds a seed
+that is taken wherever the passage stands. Seeds are compared by the digest of
+their bytes, and those that two documents share are extended on both sides as
+far as the texts agree.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shared import whole_text
-from marquee.llm.words import mix, pieces, text_buffers
+from marquee.llm.shared import saved, whole_text
+from marquee.llm.sieve import Sieve
+from marquee.llm.words import hash_words, mix, pieces, text_buffers
 from marquee.session import ship_package
 
-#: Bytes in a chunk: the least, the most, and how many more than the least on average.
-LEAST, MOST, MORE_BITS = 32, 512, 5
-_GEAR = (mix(np.arange(1000, 1256, dtype=np.uint64)) >> np.uint64(48)).astype(np.uint16)
+SEED, WINDOW = 20, 31
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_NONE = np.uint64(2**64 - 1)
 
 
-def cut_points(text: np.ndarray, begins: np.ndarray) -> list[int]:
-    """Ends of all chunks of consecutive texts; every text ends a chunk, and no character is cut."""
-    rolled = _GEAR[text]
-    for step in (1, 2, 4, 8):
-        rolled[step:] += rolled[:-step] << np.uint16(step)
-    fits = rolled >> np.uint16(16 - MORE_BITS) == 0
-    fits[:-1] &= text[1:] & 0xC0 != 0x80
-    ends, cuts, at, size = [], (np.flatnonzero(fits) + 1).tolist(), 0, 0
-    cuts.append(1 << 62)
-    for start, end in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True):
-        while start < end:
-            least, most = start + LEAST, min(start + MOST, end)
-            while cuts[at] < least:
-                at += 1
-            start = min(cuts[at], most)
-            while start < end and text[start] & 0xC0 == 0x80:
-                start += 1
-            ends.append(start)
-    return ends
-
-
-def text_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, text_key, start, stop, words, high, low``: every chunk with its byte range, words begun, and digest."""
-    ship_package(docs.sparkSession)
+def slide(values: np.ndarray, best: Callable) -> np.ndarray:
+    """``best`` of every ``WINDOW`` values in a row."""
+    for step in (1, 2, 4, 8, WINDOW - 16):
+        values = best(values[:-step], values[step:])
+    return values
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffers(batch.column("text"))
-            for first, last in pieces(offsets):
-                piece, begins = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-                stops = np.array(cut_points(piece, begins), np.int64)
-                starts = np.append(0, stops[:-1])[:len(stops)]
-                apart = _SPACE[piece]
-                fresh = ~apart
-                fresh[1:] &= apart[:-1]
-                words = np.append(0, np.cumsum(fresh))
-                raw = piece.tobytes()
-                digests = np.frombuffer(b"".join(hashlib.md5(raw[a:b]).digest() for a, b in zip(starts.tolist(), stops.tolist(), strict=True)),
-                                        np.int64).reshape(-1, 2)
-                own = np.searchsorted(begins, starts, "right") - 1
-                at = pa.array(own + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(at), batch.column("text_key").take(at),
-                     pa.array((starts - begins[own]).astype(np.int32)), pa.array((stops - begins[own]).astype(np.int32)),
-                     pa.array((words[stops] - words[starts]).astype(np.int32)), pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())],
-                    ["doc_id", "text_key", "start", "stop", "words", "high", "low"])
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    return rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        cut, "doc_id long, text_key long, start int, stop int, words int, high long, low long")
+def seed_places(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The words of consecutive texts at which seeds begin. At a text's ends, windows are cut short."""
+    order = hashes.copy()
+    for ahead in (1, 2, 3):
+        order[:-ahead] += hashes[ahead:] * np.uint64(2 * ahead + 1)
+    own = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    fits = np.flatnonzero(firsts[1:][own] - np.arange(len(hashes)) >= SEED)
+    apart = WINDOW - 1
+    place = fits + apart * (own[fits] + 1)
+    spread = np.full(len(hashes) + apart * (len(firsts) + 1), _NONE)
+    spread[place] = mix(order[fits])
+    return fits[spread[place] == slide(slide(spread, np.minimum), np.maximum)[place - apart]]
+
+
+def word_bounds(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of consecutive texts starts and stops."""
+    inner = ~_SPACE[text]
+    first, last = inner.copy(), inner.copy()
+    first[1:] &= ~inner[:-1]
+    last[:-1] &= ~inner[1:]
+    filled = begins[1:] > begins[:-1]
+    for edge, at in ((first, begins[:-1][filled]), (last, begins[1:][filled] - 1)):
+        edge[at] = inner[at]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def text_seeds(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each piece of a batch: its bytes, word starts and stops, each text's first word and first byte, and of
+    each seed the row, first word and digest."""
+    data, offsets = text_buffers(batch.column("text"))
+    for first, last in pieces(offsets):
+        piece, begins = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        hashes, firsts = hash_words(data, offsets[first:last + 1])
+        if not len(hashes):
+            continue
+        starts, stops = word_bounds(piece, begins)
+        at = seed_places(hashes, firsts)
+        raw = piece.tobytes()
+        digests = np.frombuffer(b"".join(hashlib.md5(raw[a:b]).digest() for a, b in zip(
+            starts[at].tolist(), stops[at + SEED - 1].tolist(), strict=True)), np.int64).reshape(-1, 2)
+        yield raw, starts, stops, firsts, begins, first, np.searchsorted(firsts, at, "right") - 1, at, digests
+
+
+def agreeing(a: str, b: str) -> int:
+    """Length of the longest common start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        half = (low + high + 1) // 2
+        low, high = (half, high) if a[low:half] == b[low:half] else (low, half - 1)
+    return low
+
+
+def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Widen each seed as far as the text around it is that of the first document."""
+    def begun(text: str) -> int:
+        return len(text.encode().split())
+
+    for batch in batches:
+        wider = []
+        for before, after, first_before, first_after in zip(*(batch.column(x).to_pylist() for x in (
+                "before", "after", "first_before", "first_after")), strict=True):
+            cut = len(before) - agreeing(before[::-1], first_before[::-1])
+            more = after[:agreeing(after, first_after)]
+            wider.append((len(before[cut:].encode()), len(more.encode()), begun(before) - begun(before[:cut]), begun(more)))
+        left, right, words_left, words_right = np.array(wider, np.int32).reshape(-1, 4).T
+        start, stop, word = (batch.column(x).to_numpy() for x in ("start", "stop", "word"))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), batch.column("first_doc_id"),
+             *map(pa.array, (start - left, stop + right, word - words_left, word + SEED + words_right))],
+            ["doc_id", "text_key", "first_doc_id", "start", "stop", "word", "last_word"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, start, stop, words, first_doc_id, text_key``: passages that stand in an earlier document too.
 
-    One row for each run of neighbouring chunks, in bytes of the text, all of
+    One row for each stretch, in bytes of the text, that is covered by passages
     which also occur in a document of smaller id; ``first_doc_id`` is the
-    smallest id that holds the run's first chunk. The first document keeps its
-    passage and isn't listed. Chunks end up to about 15 words inside a passage
-    on either side, so runs of ``least_words`` catch passages of over 50 words
-    and spare short common lines. Null and empty texts have no passages, and
-    rows with a null id take no part. ``text_key`` is the text's hash, which
-    tells apart rows of one id.
+    smallest id that holds the first of them. The first document keeps its
+    passage and isn't listed. Every repeated passage of 50 words is found, and
+    those from ``SEED`` words on where they hold a seed; short common lines are
+    spared. A seed is extended by the text of the first document that holds it.
+    Null and empty texts have no passages, and rows with a null id take no part.
+    ``text_key`` is the text's hash, which tells apart rows of one id.
     """
-    chunks = text_chunks(docs.filter(F.col(doc_id).isNotNull()), doc_id, text)
-    seen = chunks.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last")).filter(
-        "first_doc_id < last").drop("last")
-    again = chunks.join(seen, ["high", "low"]).filter(F.col("doc_id") > F.col("first_doc_id"))
-    order = Window.partitionBy("doc_id", "text_key").orderBy("start")
-    breaks = F.coalesce(F.col("start") > F.lag("stop").over(order), F.lit(True)).cast("int")
-    runs = again.withColumn("breaks", breaks).withColumn("run", F.sum("breaks").over(order))
+    ship_package(docs.sparkSession)
+    rows = docs.filter(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for *_, first, own, _, digests in text_seeds(batch):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(own + first)), pa.array(digests[:, 0].copy())], ["doc_id", "key"])
+
+    shared = saved(rows.mapInArrow(digest, "doc_id long, key long").groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last").select("key"), "passages")
+    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(shared))
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for raw, starts, stops, firsts, begins, first, own, at, digests in text_seeds(batch):
+                kept = sieve.value(digests[:, 0].view(np.uint64))
+                own, at, digests = own[kept], at[kept], digests[kept]
+                start, stop, base = starts[at], stops[at + SEED - 1], begins[own]
+                left = np.where(at - WINDOW > firsts[own], starts[np.maximum(at - WINDOW, 0)], base)
+                beyond = at + SEED - 1 + WINDOW
+                right = np.where(beyond < firsts[own + 1], stops[np.minimum(beyond, len(stops) - 1)], begins[own + 1])
+                cut = lambda a, b: pa.array([raw[x:y].decode() for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.string())
+                rows = pa.array(own + first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy()),
+                     *(pa.array(x.astype(np.int32)) for x in (start - base, stop - base, at - firsts[own])), cut(left, start), cut(stop, right)],
+                    ["doc_id", "text_key", "high", "low", "start", "stop", "word", "before", "after"])
+
+    seeds = saved(rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        surround, "doc_id long, text_key long, high long, low long, start int, stop int, word int, before string, after string"), "passages")
+    # Saved, so that the join can split the rows of a seed that very many documents hold.
+    seen = saved(seeds.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                                            F.min_by(F.struct("before", "after"), "doc_id").alias("around")).filter("first_doc_id < last").select(
+        "high", "low", "first_doc_id", F.col("around.before").alias("first_before"), F.col("around.after").alias("first_after")), "passages")
+    again = seeds.join(seen, ["high", "low"]).filter(F.col("doc_id") > F.col("first_doc_id")).drop("high", "low").mapInArrow(
+        extend, "doc_id long, text_key long, first_doc_id long, start int, stop int, word int, last_word int")
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start", "stop")
+    breaks = F.coalesce(F.col("start") > F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)).cast("int")
+    runs = again.withColumn("breaks", breaks).withColumn("run", F.sum("breaks").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return runs.groupBy("doc_id", "text_key", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").cast("int").alias("words"),
-        F.min_by("first_doc_id", "start").alias("first_doc_id")).filter(F.col("words") >= least_words).select(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("last_word") - F.min("word")).alias("words"),
+        F.min_by("first_doc_id", F.struct("start", "first_doc_id")).alias("first_doc_id")).filter(F.col("words") >= least_words).select(
         "doc_id", "start", "stop", "words", "first_doc_id", "text_key")

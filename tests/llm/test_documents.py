@@ -167,6 +167,21 @@ def test_repeated_passage_is_found_in_the_later_document_only(odd_documents):
     assert text in odd_documents.filter("doc_id = 9").first().text
 
 
+def test_every_repeated_passage_of_fifty_words_is_found_whole(spark):
+    import random
+    draw = random.Random(8)
+    some = lambda n: " ".join("".join(draw.choices("abcdeé", k=draw.randint(2, 9))) for _ in range(n))
+    shared = [some(50 + i % 4) for i in range(300)]
+    texts = [f"{some(draw.randrange(90))} . {passage} ! {some(draw.randrange(90))}" for passage in shared]
+    again = [f"{some(draw.randrange(90))} , {passage} ? {some(draw.randrange(90))}" for passage in shared]
+    docs = spark.createDataFrame(list(enumerate(texts + again)), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert sorted(found) == list(range(300, 600))
+    for i, (passage, text) in enumerate(zip(shared, again, strict=True)):
+        row = found[300 + i]
+        assert (text.encode()[row.start:row.stop].decode().strip(), row.words, row.first_doc_id) == (passage, len(passage.split()), i)
+
+
 def test_common_lines_stay_in_the_largest_document(odd_documents):
     docs = odd_documents.filter("doc_id is not null")
     holders = defaultdict(set)
