@@ -116,9 +116,9 @@ def _rank(df: DataFrame, k: int, ascending: bool = False) -> DataFrame:
              .select("user_id", F.col("rank").cast("int"), "movie_id", "score")
 
 
-def scoring_items(items: DataFrame, metric: str) -> DataFrame:
-    rows = items.select("movie_id", "embedding").where(F.col("embedding").isNotNull())
-    return rows.where(norm("embedding") > 0) if metric == "cosine" else rows
+def scoring_items(items: DataFrame) -> DataFrame:
+    """Movies that have a vector; one of all zeros has cosine 0 with every user."""
+    return items.select("movie_id", "embedding").where(F.col("embedding").isNotNull())
 
 
 def top_k_similar(users: DataFrame, items: DataFrame, k: int = 10, metric: str = "cosine",
@@ -136,7 +136,7 @@ def top_k_similar(users: DataFrame, items: DataFrame, k: int = 10, metric: str =
     if metric == "cosine":
         queries = queries.where(norm("embedding") > 0)
     parts = []
-    for shard in _shards(scoring_items(items, metric), max_broadcast_bytes):
+    for shard in _shards(scoring_items(items), max_broadcast_bytes):
         pdf = shard.toPandas()
         if pdf.empty:
             continue
@@ -165,7 +165,7 @@ def top_k_similar_approx(users: DataFrame, items: DataFrame, k: int = 10, cells:
     queries = users.select("user_id", "embedding").where(
         F.col("embedding").isNotNull() & (norm("embedding") > 0))
     parts = []
-    for shard in _shards(scoring_items(items, "cosine"), max_broadcast_bytes):
+    for shard in _shards(scoring_items(items), max_broadcast_bytes):
         pdf = shard.toPandas()
         if pdf.empty:
             continue

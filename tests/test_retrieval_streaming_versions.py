@@ -36,6 +36,14 @@ def test_top_k_matches_brute_force(spark):
         assert have == want
 
 
+def test_zero_vectors_rank_between_positive_and_negative_cosines(spark):
+    users = spark.createDataFrame([(1, [1.0, 0.0])], "user_id long, embedding array<double>")
+    items = spark.createDataFrame([(5, [-1.0, 0.0]), (6, [0.0, 0.0]), (7, [2.0, 0.0]), (4, [0.0, 0.0])],
+                                  "movie_id long, embedding array<double>")
+    rows = rt.top_k_similar(users, items, k=10).orderBy("rank").collect()
+    assert [(r["movie_id"], r["score"]) for r in rows] == [(7, 1.0), (4, 0.0), (6, 0.0), (5, -1.0)]
+
+
 def test_approx_recall(spark, sf001):
     users = online.current_user_vectors(spark, sf001)
     items = offline.clean_movie_vectors(spark, sf001)
