@@ -1,12 +1,10 @@
 """Candidate retrieval for whole tables of users.
 
 Exact top-k scores every user against every item, in vectorised blocks:
-the item matrix is shipped to executors as a broadcast variable, after a
-size check; a catalog over ``max_broadcast_bytes`` is split into shards
-that are scored one after another and merged with a per-user top-k, so no
-executor ever holds more than one shard. Users are streamed through
-``mapInPandas`` in Arrow batches and only each user's top k leave a task;
-score pairs are never materialised as rows.
+blocks of users meet shards of the catalog, each pair in a task of its own
+that holds at most ``max_block_bytes`` of either. Only each user's top k leave
+a task and are merged; score pairs are never materialised as rows, and no
+vector table passes through the driver.
 """
 
 from __future__ import annotations
@@ -21,7 +19,9 @@ from pyspark.sql import functions as F
 from marquee.functions.vectors import cosine, norm
 from marquee.session import ship_package
 
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
+#: Movies, the first by the hash of their id, from which cells are learnt.
+CELL_SAMPLE = 20_000
 METRICS = ("cosine", "inner_product", "squared_l2")
 TOPK_SCHEMA = "user_id long, movie_id long, score double"
 
@@ -49,32 +49,42 @@ def _top_rows(user_ids, scores, item_ids, k, largest=True):
                          "score": np.concatenate(out_s)})
 
 
-def _scorer(shared, k: int, metric: str, cells=None, nprobe: int | None = None):
-    def run(batches):
-        ids, mat, centroids, cell_of = shared.value
+def _scorer(k: int, metric: str, cells=None, nprobe: int | None = None):
+    """Each user's top k among one shard; ``cells`` is a broadcast table of centroids."""
+    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return _top_rows([], np.zeros((0, 0)), None, k)
+        ids, uids = items["movie_id"].to_numpy(dtype=np.int64), users["user_id"].to_numpy(dtype=np.int64)
+        mat = np.stack(items["embedding"].to_numpy()).astype(np.float64)
+        vectors = np.stack(users["embedding"].to_numpy()).astype(np.float64)
         unit = mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)
-        chunk = max(1, (1 << 22) // max(1, len(ids)))
-        for pdf in batches:
-            if pdf.empty:
+        cell_of = None if cells is None else _nearest_cell(unit, cells.value)
+        chunk = max(1, (1 << 22) // len(ids))
+        found = []
+        for start in range(0, len(uids), chunk):
+            u = vectors[start:start + chunk]
+            uid = uids[start:start + chunk]
+            if cells is None:
+                found.append(_top_rows(uid, _scores(u, mat, unit, metric), ids, k, metric != "squared_l2"))
                 continue
-            users = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-            uids = pdf["user_id"].to_numpy(dtype=np.int64)
-            for start in range(0, len(uids), chunk):
-                u = users[start:start + chunk]
-                uid = uids[start:start + chunk]
-                if centroids is None:
-                    yield _top_rows(uid, _scores(u, mat, unit, metric), ids, k, metric != "squared_l2")
-                    continue
-                # Approximate path: score only the items of each user's nprobe nearest cells.
-                un = u / np.linalg.norm(u, axis=1, keepdims=True)
-                cell_rank = np.argsort(-(un @ centroids.T), axis=1)[:, :nprobe]
-                for r in range(len(uid)):
-                    members = np.nonzero(np.isin(cell_of, cell_rank[r]))[0]
+            # Approximate path: score only the items of each user's nprobe nearest cells.
+            un = u / np.linalg.norm(u, axis=1, keepdims=True)
+            for r in range(len(uid)):
+                near = np.zeros(len(cells.value), bool)
+                near[np.argsort(-(cells.value @ un[r]))[:nprobe]] = True
+                members = np.nonzero(near[cell_of])[0]
+                if len(members):
                     s = _scores(u[r:r + 1], mat[members], unit[members], metric)
-                    yield _top_rows(uid[r:r + 1], s, ids[members], k, metric != "squared_l2")
+                    found.append(_top_rows(uid[r:r + 1], s, ids[members], k, metric != "squared_l2"))
+        return pd.concat(found) if found else _top_rows([], np.zeros((0, 0)), None, k)
     return run
 
 
+def _nearest_cell(unit: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    chunk = max(1, (1 << 22) // len(centroids))
+    return np.concatenate([np.argmax(unit[i:i + chunk] @ centroids.T, axis=1) for i in range(0, len(unit), chunk)])
+
+
 def _scores(u, mat, unit, metric):
     if metric == "cosine":
         return (u / np.linalg.norm(u, axis=1, keepdims=True)) @ unit.T
@@ -83,8 +93,8 @@ def _scores(u, mat, unit, metric):
     return (np.sum(u * u, axis=1, keepdims=True) - 2.0 * (u @ mat.T) + np.sum(mat * mat, axis=1)[None, :])
 
 
-def _kmeans(mat: np.ndarray, cells: int, seed: int, iters: int = 15) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means on the unit item vectors (the catalog shard is already in memory)."""
+def _kmeans(mat: np.ndarray, cells: int, seed: int, iters: int = 15) -> np.ndarray:
+    """Centroids of spherical k-means on a sample of item vectors."""
     unit = mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)
     rng = np.random.default_rng(seed)
     cent = unit[rng.choice(len(unit), size=cells, replace=False)]
@@ -95,18 +105,26 @@ def _kmeans(mat: np.ndarray, cells: int, seed: int, iters: int = 15) -> tuple[np
             if len(members):
                 m = members.sum(axis=0)
                 cent[c] = m / max(np.linalg.norm(m), 1e-300)
-    return cent, np.argmax(unit @ cent.T, axis=1)
+    return cent
+
+
+def _blocks(vectors: DataFrame, max_bytes: int) -> int:
+    """How many blocks of ``max_bytes`` the vectors fill."""
+    stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("w")).first()
+    return max(1, math.ceil(stats["n"] * max(stats["w"] or 0, 1) * 8 / max_bytes))
+
 
+def _meet(users: DataFrame, items: DataFrame, max_bytes: int, scorer) -> DataFrame:
+    """Apply ``scorer`` to every pair of a block of users and a shard of items."""
+    shards = _blocks(items, max_bytes)
+    blocks = max(_blocks(users, max_bytes), math.ceil(users.sparkSession.sparkContext.defaultParallelism / shards))
 
-def _shards(items: DataFrame, max_bytes: int):
-    """Split the item table into shards whose matrices fit the broadcast budget."""
-    stats = items.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("w")).first()
-    n, w = int(stats["n"] or 0), int(stats["w"] or 0)
-    count = max(1, math.ceil(n * max(w, 1) * 8 / max_bytes))
-    if count == 1:
-        return [items]
-    bucket = F.pmod(F.xxhash64("movie_id"), F.lit(count))
-    return [items.where(bucket == s) for s in range(count)]
+    def dealt(df: DataFrame, key: str, own: str, count: int, other: str, others: int) -> DataFrame:
+        return df.select(key, "embedding", F.pmod(F.xxhash64(key), F.lit(count)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("block", "shard")
+
+    return dealt(users, "user_id", "block", blocks, "shard", shards).cogroup(
+        dealt(items, "movie_id", "shard", shards, "block", blocks)).applyInPandas(scorer, TOPK_SCHEMA)
 
 
 def _rank(df: DataFrame, k: int, ascending: bool = False) -> DataFrame:
@@ -122,7 +140,7 @@ def scoring_items(items: DataFrame) -> DataFrame:
 
 
 def top_k_similar(users: DataFrame, items: DataFrame, k: int = 10, metric: str = "cosine",
-                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+                  max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> DataFrame:
     """Exact top-k items per user: (user_id, rank, movie_id, score).
 
     ``score`` is the cosine, the inner product, or the squared distance
@@ -130,57 +148,35 @@ def top_k_similar(users: DataFrame, items: DataFrame, k: int = 10, metric: str =
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
-    spark = users.sparkSession
-    ship_package(spark)
+    ship_package(users.sparkSession)
     queries = users.select("user_id", "embedding").where(F.col("embedding").isNotNull())
     if metric == "cosine":
         queries = queries.where(norm("embedding") > 0)
-    parts = []
-    for shard in _shards(scoring_items(items), max_broadcast_bytes):
-        pdf = shard.toPandas()
-        if pdf.empty:
-            continue
-        ids = pdf["movie_id"].to_numpy(dtype=np.int64)
-        mat = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-        shared = spark.sparkContext.broadcast((ids, mat, None, None))
-        parts.append(queries.mapInPandas(_scorer(shared, k, metric), TOPK_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "user_id long, rank int, movie_id long, score double")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return _rank(merged, k, ascending=(metric == "squared_l2"))
+    found = _meet(queries, scoring_items(items), max_block_bytes, _scorer(k, metric))
+    return _rank(found, k, ascending=(metric == "squared_l2"))
 
 
 def top_k_similar_approx(users: DataFrame, items: DataFrame, k: int = 10, cells: int | None = None,
                          nprobe: int | None = None, seed: int = 7,
-                         max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+                         max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> DataFrame:
     """Approximate top-k by cosine: items are clustered into cells and each user
     scores only the items of its ``nprobe`` nearest cells (an inverted-file index).
 
-    Returned scores are exact cosines of the returned pairs.
+    Cells are learnt from ``CELL_SAMPLE`` movies at most; every movie belongs to
+    the nearest one. Returned scores are exact cosines of the returned pairs.
     """
     spark = users.sparkSession
     ship_package(spark)
     queries = users.select("user_id", "embedding").where(
         F.col("embedding").isNotNull() & (norm("embedding") > 0))
-    parts = []
-    for shard in _shards(scoring_items(items), max_broadcast_bytes):
-        pdf = shard.toPandas()
-        if pdf.empty:
-            continue
-        ids = pdf["movie_id"].to_numpy(dtype=np.int64)
-        mat = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
-        n_cells = cells or max(1, int(math.sqrt(len(ids))))
-        n_cells = min(n_cells, len(ids))
-        probe = nprobe or max(1, math.ceil(n_cells / 2))
-        cent, cell_of = _kmeans(mat, n_cells, seed)
-        shared = spark.sparkContext.broadcast((ids, mat, cent, cell_of))
-        parts.append(queries.mapInPandas(_scorer(shared, k, "cosine", n_cells, probe), TOPK_SCHEMA))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return _rank(merged, k)
+    movies = scoring_items(items)
+    sample = movies.orderBy(F.xxhash64("movie_id"), "movie_id").limit(CELL_SAMPLE).select("embedding").toPandas()
+    if sample.empty:
+        return spark.createDataFrame([], "user_id long, rank int, movie_id long, score double")
+    n_cells = min(cells or max(1, int(math.sqrt(len(sample)))), len(sample))
+    probe = nprobe or max(1, math.ceil(n_cells / 2))
+    centroids = spark.sparkContext.broadcast(_kmeans(np.stack(sample["embedding"].to_numpy()).astype(np.float64), n_cells, seed))
+    return _rank(_meet(queries, movies, max_block_bytes, _scorer(k, "cosine", centroids, probe)), k)
 
 
 def popular_list(popular: DataFrame, k: int = 20):

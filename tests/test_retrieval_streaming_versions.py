@@ -26,7 +26,7 @@ def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     users = vectors(spark, list(range(40)), rng)
     items = vectors(spark, list(range(300)), rng, key="movie_id")
-    got = rt.top_k_similar(users, items, k=10, max_broadcast_bytes=4000)
+    got = rt.top_k_similar(users, items, k=10, max_block_bytes=4000)
     u = {r["user_id"]: np.array(r["embedding"]) for r in users.collect()}
     m = {r["movie_id"]: np.array(r["embedding"]) for r in items.collect()}
     for uid, uv in u.items():
@@ -36,6 +36,20 @@ def test_top_k_matches_brute_force(spark):
         assert have == want
 
 
+def test_only_the_cell_sample_reaches_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    users = vectors(spark, list(range(20)), rng)
+    items = vectors(spark, list(range(400)), rng, key="movie_id")
+    sizes, collect = [], type(items).toPandas
+    monkeypatch.setattr(type(items), "toPandas", lambda self: sizes.append(len(out := collect(self))) or out)
+    monkeypatch.setattr(rt, "CELL_SAMPLE", 50)
+    exact = {(r["user_id"], r["movie_id"]) for r in rt.top_k_similar(users, items, 10, max_block_bytes=4000).collect()}
+    assert sizes == []
+    every = rt.top_k_similar_approx(users, items, 10, cells=7, nprobe=7, max_block_bytes=4000).collect()
+    assert {(r["user_id"], r["movie_id"]) for r in every} == exact
+    assert sizes == [50]
+
+
 def test_zero_vectors_rank_between_positive_and_negative_cosines(spark):
     users = spark.createDataFrame([(1, [1.0, 0.0])], "user_id long, embedding array<double>")
     items = spark.createDataFrame([(5, [-1.0, 0.0]), (6, [0.0, 0.0]), (7, [2.0, 0.0]), (4, [0.0, 0.0])],
