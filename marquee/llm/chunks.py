@@ -147,8 +147,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, doc_id: str = "doc
                      *(pa.array(x.astype(np.int32)) for x in (start - base, stop - base, at - firsts[own])), cut(left, start), cut(stop, right)],
                     ["doc_id", "text_key", "high", "low", "start", "stop", "word", "before", "after"])
 
-    seeds = saved(rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        surround, "doc_id long, text_key long, high long, low long, start int, stop int, word int, before string, after string"), "passages")
+    # Cut twice rather than saved: the text around the seeds takes much room.
+    seeds = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        surround, "doc_id long, text_key long, high long, low long, start int, stop int, word int, before string, after string")
     # Saved, so that the join can split the rows of a seed that very many documents hold.
     seen = saved(seeds.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
                                             F.min_by(F.struct("before", "after"), "doc_id").alias("around")).filter("first_doc_id < last").select(
