@@ -10,8 +10,10 @@ pieces are merged in lock step, one tree per row of a matrix.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.words import mix, pieces, powers, text_buffers
 from marquee.session import ship_package
 
 NO_PAIR = np.int64(1) << 62
@@ -28,8 +29,14 @@ NO_PAIR = np.int64(1) << 62
 SHORT = 64
 #: Words merged at once; their trees should fit into a core's cache.
 LOCKED = 4096
-#: Distinct pieces that a worker remembers before it starts over.
-REMEMBERED = 600_000
+#: Memory for merged pieces, in bytes; a worker that has filled it keeps those it meets again.
+REMEMBERED_BYTES = 64 << 20
+#: What a remembered piece takes beside its letters and ids.
+PIECE_ROOM = 190
+#: Letters that are split and looked up at once, about.
+STRETCH = 1 << 20
+#: A blank that starts a piece wherever it stands.
+STRETCH_END = regex.compile(r" (?=\S)")
 
 
 def _byte_signs() -> dict[str, int]:
@@ -76,7 +83,7 @@ class Vocabulary:
         return np.where(self.pairs[at] == wanted, self.ranks[at], NO_PAIR)
 
 
-def merge_short(vocabulary: Vocabulary, words: list[bytes], width: int) -> list[bytes]:
+def merge_short(vocabulary: Vocabulary, words: Sequence[bytes], width: int) -> list[bytes]:
     """Ids (32-bit, as bytes) of many words of at most ``width`` bytes (a power of two), in lock step."""
     count, sizes = len(words), np.fromiter(map(len, words), np.int64, len(words))
     raw = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), np.uint8)
@@ -194,7 +201,8 @@ class Encoder:
         self.kinds = _kinds()
         marks = sorted(vocabulary.special, key=len, reverse=True)
         self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.known: dict[int, bytes] = {}
+        self.special = {mark: np.int32(number).tobytes() for mark, number in vocabulary.special.items()}
+        self.known, self.older, self.known_bytes = dict(self.special), {}, 0
 
     def piece_starts(self, points: np.ndarray, begins: np.ndarray) -> np.ndarray:
         """Where the pieces of consecutive texts start; ``begins`` are the texts' own places."""
@@ -223,56 +231,98 @@ class Encoder:
             fresh[quotes[long] + 3] = True
         return np.flatnonzero(fresh[:len(points)])
 
-    def _learn(self, pieces: list[tuple[int, bytes]]) -> None:
-        """Merge pieces that aren't known yet."""
-        widths: dict[int, list[tuple[int, bytes]]] = {}
+    def _remember(self, pieces: Sequence[str], ids: list[bytes]) -> None:
+        self.known.update(zip(pieces, ids, strict=True))
+        self.known_bytes += PIECE_ROOM * len(pieces) + sum(map(len, pieces)) + sum(map(len, ids))
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Merge pieces that aren't known yet. When memory is full, those still in use stay known."""
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.older, self.known_bytes = dict(self.special), self.known, 0
+        again = [piece for piece in pieces if piece not in self.known and piece in self.older]
+        self._remember(again, [self.older[piece] for piece in again])
+        widths: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
-            widths.setdefault((len(piece[1]) - 1).bit_length() or 1, []).append(piece)
+            if piece not in self.known:
+                raw = piece.encode()
+                widths.setdefault((len(raw) - 1).bit_length() or 1, []).append((piece, raw))
         for bits, group in widths.items():
-            if 1 << bits > SHORT:
-                self.known.update((key, merge_long(self.vocabulary, raw)) for key, raw in group)
-                continue
             for i in range(0, len(group), LOCKED):
-                part = group[i:i + LOCKED]
-                self.known.update(zip([h for h, _ in part], merge_short(self.vocabulary, [b for _, b in part], 1 << bits), strict=True))
+                names, raws = zip(*group[i:i + LOCKED], strict=True)
+                short = 1 << bits <= SHORT
+                self._remember(names, merge_short(self.vocabulary, raws, 1 << bits) if short else [merge_long(self.vocabulary, raw) for raw in raws])
+
+    def _stretches(self, text: str) -> Iterator[str]:
+        """A text in stretches that end between two pieces, special tokens by themselves."""
+        for i, part in enumerate(self.marks.split(text) if self.marks else [text]):
+            at = 0
+            while at < len(part):
+                cut = STRETCH_END.search(part, at + STRETCH) if at + STRETCH < len(part) and not i % 2 else None
+                end = cut.start() if cut else len(part)
+                yield part[at:end]
+                at = end
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text."""
-        if self.marks is not None and any(mark in text for mark in self.vocabulary.special for text in texts):
-            return [self._with_marks(text) for text in texts]
-        joined, filled = "".join(texts), np.array([len(text) > 0 for text in texts], bool)
-        begins = np.cumsum([0, *(len(text) for text in texts)])
-        if not joined:
-            return [np.zeros(0, np.int32) for _ in texts]
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        starts = self.piece_starts(points, begins[:-1][filled])
-        stops = np.append(starts[1:], len(points))
-        place = np.arange(len(points)) - np.repeat(starts, stops - starts)
-        keys = mix(np.add.reduceat((points + np.uint64(1)) * powers(int(place.max()) + 1)[place], starts))
-        keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        keys = keys.tolist()
-        self._learn([(key, joined[starts[at]:stops[at]].encode()) for key, at in zip(keys, first, strict=True) if key not in self.known])
-        coded = [self.known[key] for key in keys]
-        sizes = np.array([len(c) for c in coded]) // 4
-        offsets, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        coded: list[list[np.ndarray]] = [[] for _ in texts]
+        waiting: list[tuple[int, str]] = []
+        held = 0
+        for number, text in enumerate(texts):
+            for stretch in self._stretches(text):
+                waiting.append((number, stretch))
+                held += len(stretch)
+                if held >= STRETCH:
+                    self._encode(waiting, coded)
+                    waiting, held = [], 0
+        self._encode(waiting, coded)
+        return [parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.int32), *parts]) for parts in coded]
+
+    def _encode(self, stretches: list[tuple[int, str]], coded: list[list[np.ndarray]]) -> None:
+        """Add the ids of some numbered stretches to ``coded``."""
+        if not stretches:
+            return
+        joined = "".join([stretch for _, stretch in stretches])
+        begins = np.cumsum([0, *(len(stretch) for _, stretch in stretches)])
+        starts = self.piece_starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), begins[:-1])
+        special = [i for i, (_, stretch) in enumerate(stretches) if stretch in self.vocabulary.special]
+        if special:
+            inside = np.isin(np.searchsorted(begins, starts, "right") - 1, special) & ~np.isin(starts, begins)
+            starts = starts[~inside]
+        raw = np.frombuffer(joined.encode(), np.uint8)
+        offsets = np.append(starts if len(raw) == len(joined) else np.flatnonzero((raw & 0xC0) != 0x80)[starts], len(raw)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        self._learn(names)
+        ids = [self.known[name] for name in names]
+        which = pieces.indices.to_numpy()
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        first, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
         ends = np.append(0, np.cumsum(sizes))
-        ids = np.frombuffer(b"".join(coded), np.int32)[np.repeat(offsets - ends[:-1], sizes) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.searchsorted(starts, begins[1:-1])])
+        flat = np.frombuffer(b"".join(ids), np.int32)[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+        for (number, _), own in zip(stretches, np.split(flat, ends[np.searchsorted(starts, begins[1:-1])]), strict=True):
+            coded[number].append(own)
 
-    def _with_marks(self, text: str) -> np.ndarray:
-        parts = self.marks.split(text)
-        return np.concatenate([np.array([self.vocabulary.special[part]], np.int32) if i % 2 else self.encode([part])[0]
-                               for i, part in enumerate(parts)])
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ids spell, broken UTF-8 replaced."""
+        return b"".join(map(self.vocabulary.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 _ENCODERS: dict[int, Encoder] = {}
 
 
-def encoder_and_decoder(spark: SparkSession, path: str):
-    """Column functions ``encode(text) -> array<int>`` and ``decode(ids) -> text``.
+class Coder(NamedTuple):
+    """Column functions of one vocabulary."""
 
+    encode: Callable[[Column | str], Column]
+    decode: Callable[[Column | str], Column]
+    encode_and_decode: Callable[[Column | str], Column]
+
+
+def coder(spark: SparkSession, path: str) -> Coder:
+    """Column functions ``encode(text) -> array<int>``, ``decode(ids) -> text``, and both at once.
+
+    ``encode_and_decode(text) -> struct<ids, decoded>`` spares a second pass
+    over the ids through other workers.
     ``path`` is a ``tokenizers`` JSON file of a byte-level BPE model that the
     driver can read; workers get its tables as a broadcast of that fixed size.
     A null or empty text has no ids, and null or no ids decode to the empty
@@ -283,27 +333,35 @@ def encoder_and_decoder(spark: SparkSession, path: str):
     ship_package(spark)
     shared: Broadcast = spark.sparkContext.broadcast(Vocabulary.read(path))
 
+    def own_encoder() -> Encoder:
+        found = _ENCODERS.get(shared.value.pairs.ctypes.data)
+        if found is None:
+            _ENCODERS.clear()
+            found = _ENCODERS[shared.value.pairs.ctypes.data] = Encoder(shared.value)
+        return found
+
+    def id_lists(coded: list[np.ndarray]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, coded)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
+
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _ENCODERS.get(shared.value.pairs.ctypes.data)
-        if encoder is None:
-            _ENCODERS.clear()
-            encoder = _ENCODERS[shared.value.pairs.ctypes.data] = Encoder(shared.value)
-        _, offsets = text_buffers(texts)
-        done: list[np.ndarray] = []
-        for first, last in pieces(offsets, 1 << 21):
-            done += encoder.encode([t or "" for t in texts[first:last].to_pylist()])
-        ends = np.cumsum([0, *map(len, done)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *done])))
+        return id_lists(own_encoder().encode([text or "" for text in texts.to_pylist()]))
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        spelled = shared.value.spelled.__getitem__
-        return pa.array([b"".join(map(spelled, row.values.tolist() if row.values is not None else ())).decode("utf-8", "replace")
-                         for row in ids], pa.string())
+        encoder = own_encoder()
+        return pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        encoder = own_encoder()
+        coded = encoder.encode([text or "" for text in texts.to_pylist()])
+        decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
+        return pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"])
 
     # Else a plan that reads the ids twice would encode twice.
-    return encode.asNondeterministic(), decode
+    return Coder(encode.asNondeterministic(), decode, encode_and_decode.asNondeterministic())
 
 
 def ids_text(ids: Column) -> Column:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.bpe import encoder_and_decoder, ids_text
+from marquee.llm.bpe import coder, ids_text
 from marquee.llm.chunks import repeated_passages
 from marquee.llm.exact_dedup import exact_duplicates
 from marquee.llm.jaccard import similar_groups
@@ -37,10 +37,10 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode every text and decode it again: token count and digests of the ids and the decoded text."""
-    encode, decode = encoder_and_decoder(spark, tokenizer or tokenizer_file())
-    coded = read_table(spark, data_dir, "documents").select("doc_id", encode(whole_text()).alias("ids"))
+    both = coder(spark, tokenizer or tokenizer_file()).encode_and_decode
+    coded = read_table(spark, data_dir, "documents").select("doc_id", both("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids_text(F.col("ids")), 256).alias("ids_sha256"),
-                        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

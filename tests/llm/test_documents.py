@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.bpe import encoder_and_decoder
+from marquee.llm.bpe import coder
 from marquee.llm.chunks import repeated_passages
 from marquee.llm.exact_dedup import exact_duplicates
 from marquee.llm.jaccard import similar_groups
@@ -28,15 +28,22 @@ def rows(frame, *columns):
     return sorted(map(tuple, frame.select(*columns).collect()), key=repr)
 
 
+def signs(pair: str, doublings: int = 10) -> str:
+    """The Thue-Morse word over two letters; it and its mirror image share every polynomial hash modulo 2^64."""
+    return "".join(pair[i.bit_count() % 2] for i in range(1 << doublings))
+
+
 def test_ids_equal_the_tokenizers_library_and_decode_to_the_text(spark, odd_documents, tokenizer):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(tokenizer)
-    extra = spark.createDataFrame([("a<|endoftext|> it's 's''ll \n\n x  y z 日本語",), ("ab" * 4000,), ("\x00\r\n'",)], "text string")
-    encode, decode = encoder_and_decoder(spark, tokenizer)
+    extra = spark.createDataFrame([("a<|endoftext|> it's 's''ll \n\n x  y z 日本語",), ("ab" * 4000,), ("\x00\r\n'",), (signs("ab"),), (signs("ba"),)], "text string")
+    encode, decode, both = coder(spark, tokenizer)
     texts = odd_documents.select("text").union(extra)
     for text, ids, back in texts.select("text", encode("text").alias("ids")).select("text", "ids", decode("ids")).collect():
         assert ids == library.encode(text or "", add_special_tokens=False).ids
         assert back == (text or "")
+    assert rows(texts.select(both("text").alias("x")).select("x.*"), "ids", "decoded") == rows(
+        texts.select(encode("text").alias("ids")).select("ids", decode("ids").alias("decoded")), "ids", "decoded")
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
@@ -204,7 +211,7 @@ def test_perfect_hash_gives_every_key_a_slot_of_its_own():
 
 def test_empty_tables(odd_documents, spark, tokenizer):
     none = odd_documents.limit(0)
-    encode, _ = encoder_and_decoder(spark, tokenizer)
+    encode = coder(spark, tokenizer).encode
     found = [exact_duplicates(none), mix_sources(none), mixed_documents(none), similar_groups(none), repeated_passages(none),
              drop_repeated_lines(none), score_texts(none, F.lit(True)), identify(none, learn_profiles(none)), none.select(encode("text"))]
     assert [frame.count() for frame in found] == [0] * len(found)
