@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.bpe import encoder_and_decoder
+from marquee.llm.bpe import coder
 from marquee.llm.jaccard import similar_groups
 from marquee.llm.jobs import read_table, tokenizer_file
 from marquee.llm.language import UNKNOWN, identify, learn_profiles
 from marquee.llm.lines import drop_repeated_lines
 from marquee.llm.mixing import mixed_documents
-from marquee.llm.shared import saved, whole_text
+from marquee.llm.shared import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +47,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document taken."""
-    ids, _ = encoder_and_decoder(spark, tokenizer_file())
-    return docs.select("doc_id", "source", "lang", ids(whole_text()).alias("ids")).withColumn("n_tokens", F.size("ids"))
+    ids = coder(spark, tokenizer_file()).encode
+    return docs.select("doc_id", "source", "lang", ids("text").alias("ids")).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
