@@ -10,7 +10,7 @@ pieces are merged in lock step, one tree per row of a matrix.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.word_memory import WordMemory
 from marquee.session import ship_package
 
 NO_PAIR = np.int64(1) << 62
@@ -29,14 +30,8 @@ NO_PAIR = np.int64(1) << 62
 SHORT = 64
 #: Words merged at once; their trees should fit into a core's cache.
 LOCKED = 4096
-#: Memory for merged pieces, in bytes; a worker that has filled it keeps those it meets again.
-REMEMBERED_BYTES = 64 << 20
-#: What a remembered piece takes beside its letters and ids.
-PIECE_ROOM = 190
-#: Letters that are split and looked up at once, about.
-STRETCH = 1 << 20
-#: A blank that starts a piece wherever it stands.
-STRETCH_END = regex.compile(r" (?=\S)")
+#: English endings; letters, numbers or other signs with a blank before them; white space but for the blank that a word takes.
+PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def _byte_signs() -> dict[str, int]:
@@ -83,7 +78,7 @@ class Vocabulary:
         return np.where(self.pairs[at] == wanted, self.ranks[at], NO_PAIR)
 
 
-def merge_short(vocabulary: Vocabulary, words: Sequence[bytes], width: int) -> list[bytes]:
+def merge_short(vocabulary: Vocabulary, words: list[bytes], width: int) -> list[bytes]:
     """Ids (32-bit, as bytes) of many words of at most ``width`` bytes (a power of two), in lock step."""
     count, sizes = len(words), np.fromiter(map(len, words), np.int64, len(words))
     raw = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), np.uint8)
@@ -178,129 +173,30 @@ def merge_long(vocabulary: Vocabulary, word: bytes) -> bytes:
     return np.array([x for x in ids if x >= 0], np.int32).tobytes()
 
 
-def _kinds() -> np.ndarray:
-    """For each code point: 1 a letter, 2 a number, 3 white space, 0 any other sign."""
-    points = np.setdiff1d(np.arange(0x110000), np.arange(0xD800, 0xE000))
-    signs, kinds = "".join(map(chr, points.tolist())), np.zeros(0x110000, np.uint8)
-    for kind, pattern in enumerate((r"\p{L}+", r"\p{N}+", r"\s+"), 1):
-        for run in regex.finditer(pattern, signs):
-            kinds[points[run.start():run.end()]] = kind
-    return kinds
-
-
 class Encoder:
-    """Turns texts into ids, remembering the pieces that it has merged.
-
-    A text is split into runs of letters, of numbers and of other signs, each
-    with a blank before it if there is one, into white space, and into English
-    endings such as ``'ll``.
-    """
+    """Turns texts into ids and back."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.kinds = _kinds()
-        marks = sorted(vocabulary.special, key=len, reverse=True)
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
-        self.special = {mark: np.int32(number).tobytes() for mark, number in vocabulary.special.items()}
-        self.known, self.older, self.known_bytes = dict(self.special), {}, 0
-
-    def piece_starts(self, points: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Where the pieces of consecutive texts start; ``begins`` are the texts' own places."""
-        kind = self.kinds[points]
-        space = kind == 3
-        fresh = np.zeros(len(points) + 3, bool)
-        # A run of one kind starts a piece, unless a blank before it has done so.
-        fresh[1:-3] = (kind[1:] != kind[:-1]) & (points[:-1] != 0x20)
-        # White space before other signs is a piece, and its last sign begins the next one.
-        fresh[:-4] |= space[:-1] & ~space[1:]
-        fresh[1:-3] |= space[1:] & ~space[:-1]
-        last = begins[begins > 0] - 1
-        inner = last[space[last]]
-        fresh[inner] = np.where(inner > 0, ~space[inner - 1], True)
-        fresh[begins] = True
-        quotes = np.flatnonzero(fresh[:-3] & (points == 0x27))
-        if len(quotes):
-            ends = np.append(begins, len(points))[np.searchsorted(begins, quotes, "right")]
-            after = np.append(points, [0, 0])
-            one, two = after[quotes + 1], after[quotes + 2]
-            short = np.isin(one, [ord(c) for c in "stmd"]) & (quotes + 1 < ends)
-            pair = one.astype(np.int64) << 32 | two
-            long = np.isin(pair, [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")]) & (quotes + 2 < ends)
-            fresh[quotes[short | long] + 1] = False
-            fresh[quotes[short] + 2] = True
-            fresh[quotes[long] + 3] = True
-        return np.flatnonzero(fresh[:len(points)])
-
-    def _remember(self, pieces: Sequence[str], ids: list[bytes]) -> None:
-        self.known.update(zip(pieces, ids, strict=True))
-        self.known_bytes += PIECE_ROOM * len(pieces) + sum(map(len, pieces)) + sum(map(len, ids))
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Merge pieces that aren't known yet. When memory is full, those still in use stay known."""
-        if self.known_bytes > REMEMBERED_BYTES:
-            self.known, self.older, self.known_bytes = dict(self.special), self.known, 0
-        again = [piece for piece in pieces if piece not in self.known and piece in self.older]
-        self._remember(again, [self.older[piece] for piece in again])
-        widths: dict[int, list[tuple[str, bytes]]] = {}
-        for piece in pieces:
-            if piece not in self.known:
-                raw = piece.encode()
-                widths.setdefault((len(raw) - 1).bit_length() or 1, []).append((piece, raw))
+        self.encode = WordMemory(self.merge, vocabulary.special)
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, piece by piece."""
+        special = self.vocabulary.special
+        split = [[word] if word in special else PIECE.findall(word) for word in words]
+        widths: dict[int, dict[str, bytes]] = {}
+        for piece in dict.fromkeys(chain.from_iterable(split)):
+            raw = piece.encode()
+            widths.setdefault((len(raw) - 1).bit_length() or 1, {})[piece] = raw
+        ids: dict[str, bytes] = {}
         for bits, group in widths.items():
+            names, raws, short = list(group), list(group.values()), 1 << bits <= SHORT
             for i in range(0, len(group), LOCKED):
-                names, raws = zip(*group[i:i + LOCKED], strict=True)
-                short = 1 << bits <= SHORT
-                self._remember(names, merge_short(self.vocabulary, raws, 1 << bits) if short else [merge_long(self.vocabulary, raw) for raw in raws])
-
-    def _stretches(self, text: str) -> Iterator[str]:
-        """A text in stretches that end between two pieces, special tokens by themselves."""
-        for i, part in enumerate(self.marks.split(text) if self.marks else [text]):
-            at = 0
-            while at < len(part):
-                cut = STRETCH_END.search(part, at + STRETCH) if at + STRETCH < len(part) and not i % 2 else None
-                end = cut.start() if cut else len(part)
-                yield part[at:end]
-                at = end
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text."""
-        coded: list[list[np.ndarray]] = [[] for _ in texts]
-        waiting: list[tuple[int, str]] = []
-        held = 0
-        for number, text in enumerate(texts):
-            for stretch in self._stretches(text):
-                waiting.append((number, stretch))
-                held += len(stretch)
-                if held >= STRETCH:
-                    self._encode(waiting, coded)
-                    waiting, held = [], 0
-        self._encode(waiting, coded)
-        return [parts[0] if len(parts) == 1 else np.concatenate([np.zeros(0, np.int32), *parts]) for parts in coded]
-
-    def _encode(self, stretches: list[tuple[int, str]], coded: list[list[np.ndarray]]) -> None:
-        """Add the ids of some numbered stretches to ``coded``."""
-        if not stretches:
-            return
-        joined = "".join([stretch for _, stretch in stretches])
-        begins = np.cumsum([0, *(len(stretch) for _, stretch in stretches)])
-        starts = self.piece_starts(np.frombuffer(joined.encode("utf-32-le"), np.uint32), begins[:-1])
-        special = [i for i, (_, stretch) in enumerate(stretches) if stretch in self.vocabulary.special]
-        if special:
-            inside = np.isin(np.searchsorted(begins, starts, "right") - 1, special) & ~np.isin(starts, begins)
-            starts = starts[~inside]
-        raw = np.frombuffer(joined.encode(), np.uint8)
-        offsets = np.append(starts if len(raw) == len(joined) else np.flatnonzero((raw & 0xC0) != 0x80)[starts], len(raw)).astype(np.int32)
-        pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)).dictionary_encode()
-        names = pieces.dictionary.to_pylist()
-        self._learn(names)
-        ids = [self.known[name] for name in names]
-        which = pieces.indices.to_numpy()
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        first, sizes = (np.cumsum(sizes) - sizes)[which], sizes[which]
-        ends = np.append(0, np.cumsum(sizes))
-        flat = np.frombuffer(b"".join(ids), np.int32)[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
-        for (number, _), own in zip(stretches, np.split(flat, ends[np.searchsorted(starts, begins[1:-1])]), strict=True):
-            coded[number].append(own)
+                part = raws[i:i + LOCKED]
+                merged = merge_short(self.vocabulary, part, 1 << bits) if short else [merge_long(self.vocabulary, raw) for raw in part]
+                ids.update(zip(names[i:i + LOCKED], merged, strict=True))
+        ids.update((mark, np.int32(number).tobytes()) for mark, number in special.items())
+        return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids spell, broken UTF-8 replaced."""

@@ -18,8 +18,9 @@ from marquee.llm.jaccard import similar_groups
 from marquee.llm.language import identify, learn_profiles
 from marquee.llm.lines import drop_repeated_lines
 from marquee.llm.mixing import mix_sources
-from marquee.llm.shared import id_remainder, whole_text
+from marquee.llm.shared import id_remainder
 from marquee.llm.suffix_tree import score_texts
+from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.topk import quantized, top_k
 from marquee.llm.url_filter import UrlRules, judge_urls
 
@@ -93,3 +94,9 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop lines that many documents share from all but one of them."""
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents' token ids to files in order of their ids, and read them back: each one's place, length and checksum."""
+    files = write_token_files(read_table(spark, data_dir, "documents"), tokenizer or tokenizer_file(), end_id=2)
+    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
