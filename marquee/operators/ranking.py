@@ -1,21 +1,16 @@
 """Positions within groups that stay balanced when one group is huge.
 
-``row_number()`` over ``Window.partitionBy(key)`` sorts each key's rows in
-one task, so a key holding a third of the table becomes a single task
-sorting a third of the table. ``positions_within_groups`` splits large
-groups into sub-ranges of the first order column:
-
-1. One grouped aggregate (partial before the shuffle) gives each group's
-   row count and the range of its first order column.
-2. A group of ``n`` rows gets ``ceil(n / rows_per_task)`` equal-width
-   sub-ranges; small groups get one. A row's bucket follows from its value.
-3. ``row_number`` runs per (group, bucket), so no window task holds more
-   than about ``rows_per_task`` rows of one group.
-4. Bucket sizes (a small table) give each bucket's offset, added back.
-
-Rows that tie on the whole order land in the same bucket, so the result is
-the one a plain window would give. With no group keys this is a global
-position over a total order, computed in parallel.
+``row_number()`` over ``Window.partitionBy(key)`` sorts each key's rows in one
+task, so a key that holds a third of the table makes one task sort a third of the
+table. ``positions_within_groups`` first counts each group's rows. Where all
+groups are small, a plain window does the work in one shuffle. Only the rows of
+large groups are ranked in another way:
+
+1. Spark samples the full order (group, order columns, and the row itself among
+   equals) and cuts it into ranges of about ``rows_per_task`` rows, each sorted by
+   a task of its own. Many rows with one timestamp are cut like any others.
+2. The ranges are written once. Their sizes, a table of as many rows as there are
+   ranges and large groups, give each range its offset within a group.
 """
 
 from __future__ import annotations
@@ -23,20 +18,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import materialize
+
 DEFAULT_ROWS_PER_TASK = 2_000_000
+#: Low bits of Spark's row ids, which count the rows within a partition.
+ROW_BITS = 33
 
 
 def _order_expr(o: str | tuple[str, str]) -> Column:
-    if isinstance(o, tuple):
-        name, direction = o
-        return F.col(name).desc() if direction == "desc" else F.col(name).asc()
-    return F.col(o).asc()
+    name, direction = o if isinstance(o, tuple) else (o, "asc")
+    return F.col(name).desc() if direction == "desc" else F.col(name).asc()
 
 
-def _order_name(o: str | tuple[str, str]) -> tuple[str, bool]:
-    if isinstance(o, tuple):
-        return o[0], o[1] == "desc"
-    return o, False
+def _same(a: list[Column], b: list[Column]) -> Column:
+    """All pairs are equal, nulls with nulls."""
+    equal = F.lit(True)
+    for x, y in zip(a, b, strict=True):
+        equal = equal & x.eqNullSafe(y)
+    return equal
 
 
 def positions_within_groups(df: DataFrame, keys: list[str], order: list[str | tuple[str, str]],
@@ -44,44 +43,34 @@ def positions_within_groups(df: DataFrame, keys: list[str], order: list[str | tu
                             rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Add the 1-based position of each row in its group's order and the group size.
 
-    ``order`` lists column names (ascending) or ``(name, "desc")`` pairs; the
-    first one must be numeric or a timestamp, as it defines the sub-ranges.
+    ``order`` lists column names (ascending, nulls first) or ``(name, "desc")``
+    pairs. Without ``keys``, all rows are one group. Null keys are a group, too.
     """
-    first, first_desc = _order_name(order[0])
-    value = F.col(first).cast("double")
-    if first_desc:
-        value = -value
-    lo, hi, cnt, nb, bucket = "__lo", "__hi", "__cnt", "__nb", "__bucket"
-
-    stats = (df.groupBy(*keys)
-               .agg(F.count(F.lit(1)).alias(cnt), F.min(value).alias(lo), F.max(value).alias(hi))
-               .withColumn(nb, F.greatest(F.lit(1), F.ceil(F.col(cnt) / F.lit(rows_per_task)))))
-    if keys:
-        joined = df.join(stats, keys, "inner")
-    else:
-        # One group: its statistics are scalar subqueries, not a join.
-        one = stats.select(F.struct(cnt, lo, hi, nb).alias("s")).scalar()
-        joined = df.withColumn("__s", one).withColumns(
-            {c: F.col("__s").getField(c) for c in (cnt, lo, hi, nb)}).drop("__s")
-    span = F.col(hi) - F.col(lo)
-    raw_bucket = F.floor((value - F.col(lo)) / span * F.col(nb))
-    with_bucket = joined.withColumn(
-        bucket,
-        F.when((F.col(nb) <= 1) | (span <= 0), F.lit(0))
-         # Nulls sort first in ascending order and last in descending order.
-         .when(value.isNull(), F.col(nb) - 1 if first_desc else F.lit(0))
-         .otherwise(F.least(F.col(nb) - 1, raw_bucket)).cast("long"))
-
-    if keys:
-        # Else the window would keep the join's partitioning and gather a whole group again.
-        with_bucket = with_bucket.repartition(*keys, bucket)
-    local = Window.partitionBy(*keys, bucket).orderBy(*[_order_expr(o) for o in order])
-    ranked = with_bucket.withColumn("__local", F.row_number().over(local))
-
-    sizes = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__size"))
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(before), F.lit(0)))
-    out = (ranked.join(offsets.select(*keys, bucket, "__offset"), [*keys, bucket], "inner")
-                 .withColumn(position_col, (F.col("__local") + F.col("__offset")).cast("long"))
-                 .withColumn(count_col, F.col(cnt).cast("long")))
-    return out.drop(lo, hi, cnt, nb, bucket, "__local", "__offset")
+    by = [_order_expr(o) for o in order]
+    # At most one in rows_per_task rows names a large group, so their list is small.
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > rows_per_task)
+    found = large.collect()
+    group = Window.partitionBy(*keys)
+    plain = lambda rows: rows.withColumns({
+        position_col: F.row_number().over(group.orderBy(*by)).cast("long"), count_col: F.count(F.lit(1)).over(group)})
+    if not found:
+        return plain(df)
+    spark = df.sparkSession
+    named = [f"__key{i}" for i in range(len(keys))]
+    listed = spark.createDataFrame([tuple(r) for r in found], large.schema).toDF(*named, "__n")
+    in_large = _same([F.col(k) for k in keys], [F.col(k) for k in named])
+    ranges = sum(r["__n"] for r in found) // rows_per_task + 1
+    own = df.join(F.broadcast(listed), in_large).drop(*named).withColumn("__row", F.monotonically_increasing_id())
+    full = [*[F.col(k).asc() for k in keys], *by, F.col("__row").asc()]
+    at = F.monotonically_increasing_id()
+    placed = materialize(own.repartitionByRange(ranges, *full).sortWithinPartitions(*full)
+                         .withColumns({"__range": F.shiftright(at, ROW_BITS), "__place": at.bitwiseAND((1 << ROW_BITS) - 1)}).drop("__row"))
+    sizes = placed.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__size"), F.min("__place").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(k).alias(name) for k, name in zip(keys, named, strict=True)], F.col("__range").alias("__part"), (
+        F.coalesce(F.sum("__size").over(before), F.lit(0)) - F.col("__first") + 1).alias("__offset"))
+    ranked = placed.join(F.broadcast(offsets), in_large & (F.col("__range") == F.col("__part"))).withColumns(
+        {position_col: F.col("__place") + F.col("__offset"), count_col: F.col("__n")}).select(*df.columns, position_col, count_col)
+    if not keys:
+        return ranked
+    return plain(df.join(F.broadcast(listed), in_large, "left_anti")).unionByName(ranked)
