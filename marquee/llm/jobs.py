@@ -17,6 +17,7 @@ from marquee.llm.exact_dedup import exact_duplicates
 from marquee.llm.jaccard import similar_groups
 from marquee.llm.language import identify, learn_profiles
 from marquee.llm.lines import drop_repeated_lines
+from marquee.llm.merkle import record_digest, verified_records
 from marquee.llm.mixing import mix_sources
 from marquee.llm.shared import id_remainder
 from marquee.llm.suffix_tree import score_texts
@@ -100,3 +101,11 @@ def token_id_files(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     """Write all documents' token ids to files in order of their ids, and read them back: each one's place, length and checksum."""
     files = write_token_files(read_table(spark, data_dir, "documents"), tokenizer or tokenizer_file(), end_id=2)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def check_document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash all documents into a manifest, and check against it a copy in which half of them have lost their line breaks."""
+    docs, fields = read_table(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars"]
+    damaged = F.when(id_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return verified_records(docs.select(*fields, "text", damaged.alias("copy")).select(
+        "doc_id", "source", record_digest(*fields, "text").alias("leaf"), record_digest(*fields, "copy").alias("claimed")))
