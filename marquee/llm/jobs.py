@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.llm.bpe import coder, ids_text
 from marquee.llm.chunks import repeated_passages
 from marquee.llm.exact_dedup import exact_duplicates
+from marquee.llm.hard_negatives import hard_negatives
 from marquee.llm.jaccard import similar_groups
 from marquee.llm.language import identify, learn_profiles
 from marquee.llm.lines import drop_repeated_lines
@@ -109,3 +110,10 @@ def check_document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     damaged = F.when(id_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return verified_records(docs.select(*fields, "text", damaged.alias("copy")).select(
         "doc_id", "source", record_digest(*fields, "text").alias("leaf"), record_digest(*fields, "copy").alias("claimed")))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with every seventh row under the label that follows its own."""
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), 256, others=("label",))
+    relabelled = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(vectors.withColumn("label", relabelled), F.col("vec_id") % 100 == 0)

@@ -23,8 +23,9 @@ QUERY_ROWS = 8192
 STEP = 4
 
 
-def quantized(vectors: DataFrame, scale: int = 1024, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
-    """``vec_id, terms``: floor(scale * x) per component.
+def quantized(vectors: DataFrame, scale: int = 1024, vec_id: str = "vec_id", embedding: str = "embedding",
+              others: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id, terms``: floor(scale * x) per component, and the ``others`` columns.
 
     Rows without an id, and vectors that are null, empty, or hold null, NaN or
     infinite components, take no part.
@@ -33,7 +34,7 @@ def quantized(vectors: DataFrame, scale: int = 1024, vec_id: str = "vec_id", emb
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return vectors.filter(F.col(vec_id).isNotNull() & (F.size(embedding) > 0) & usable).select(
         F.col(vec_id).cast("long").alias("vec_id"),
-        F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("terms"))
+        F.transform(x, lambda v: F.floor(v * scale).cast("long")).alias("terms"), *others)
 
 
 def max_score(query: np.ndarray, own: np.ndarray, terms: np.ndarray, low: np.ndarray, high: np.ndarray,
