@@ -164,8 +164,8 @@ def links_within(sets: list[np.ndarray], percent: int, split: int = 0) -> list[t
                 a, b = mine[ok], other[ok]
                 same = starts[a] == starts[b]
                 np.add.at(overlap, (row[a[same]] - first, row[b[same]]), 1)
-        union = sizes[first:last, None] + sizes - overlap
-        found = 100 * overlap >= percent * union
+        # overlap / union >= percent / 100, in numbers that are exact below 2^53.
+        found = (100.0 + percent) * overlap.astype(np.float64) >= percent * (sizes[first:last, None] + sizes)
         found &= np.arange(count) >= split if split else np.arange(count) > np.arange(first, last)[:, None]
         for a, b in np.argwhere(found):
             x, y = root(a + first), root(b)

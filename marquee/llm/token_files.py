@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -26,6 +27,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm.shared import saved, whole_text
 from marquee.llm.word_memory import WordMemory
@@ -132,26 +134,31 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return (fs.LocalFileSystem(), local) if local else fs.FileSystem.from_uri(path)
 
 
-def library_ids(docs: DataFrame, tokenizer: str, end_id: int | None, doc_id: str, text: str) -> DataFrame:
-    """``doc_id, text_key, n, ids``: ids of each text as the ``tokenizers`` library gives them, as little-endian 32-bit integers."""
+def id_type(tokenizer: str, end_id: int | None) -> np.dtype:
+    """The narrowest type for all ids of a vocabulary."""
+    largest = max([end_id or 0, *Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()])
+    return np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
+
+def library_ids(docs: DataFrame, tokenizer: str, kind: np.dtype, end_id: int | None, doc_id: str, text: str) -> DataFrame:
+    """``doc_id, text_key, n, ids``: ids of each text as the ``tokenizers`` library gives them, as an array of ``kind`` in bytes."""
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
         library = Tokenizer.from_str(spec.value)
         library.no_truncation()
         library.no_padding()
         marks = [token.content for token in library.get_added_tokens_decoder().values()]
-        memory = WordMemory(lambda words: [np.array(word.ids, np.int32).tobytes() for word in library.encode_batch(
+        memory = WordMemory(lambda words: [array("i", word.ids).tobytes() for word in library.encode_batch_fast(
             words, add_special_tokens=False)], marks)
         end = np.array([] if end_id is None else [end_id], np.int32)
         for batch in batches:
             coded = [part for ids in memory(batch.column("text").to_pylist()) for part in (ids, end)]
             ends = np.cumsum([0, *map(len, coded)])[::2]
-            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(4 * ends), pa.py_buffer(
-                np.concatenate([end[:0], *coded]).astype("<i4"))])
+            raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(kind.itemsize * ends), pa.py_buffer(
+                np.concatenate([end[:0], *coded]).astype(kind))])
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.diff(ends)), raw.cast(pa.binary())], ["doc_id", "text_key", "n", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), whole_text(text).alias("text"))
@@ -175,7 +182,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
     ship_package(spark)
     folder = folder or new_work_dir(spark, "token_files/files")
     # Saved, since ordering reads its input twice.
-    coded = saved(library_ids(docs, tokenizer, end_id, doc_id, text), "token_files")
+    kind = id_type(tokenizer, end_id)
+    coded = saved(library_ids(docs, tokenizer, kind, end_id, doc_id, text), "token_files")
     parts = int((coded.agg(F.sum("n")).first()[0] or 0) // FILE_IDS) + 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +201,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str | None = None
                 if writer is None:
                     name = f"{part:06}-{count:04}-{uuid.uuid4().hex}.ids"
                     writer = IdWriter(store.open_output_stream(f"{base}/{name}"))
-                writer.add(own_id, np.frombuffer(ids.as_buffer(), "<u4"))
+                writer.add(own_id, np.frombuffer(ids.as_buffer(), kind))
                 if writer.total >= FILE_IDS:
                     yield finished()
                     writer, count = None, count + 1

@@ -19,7 +19,6 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,12 +53,10 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def powers(count: int, cache: list[np.ndarray] = [np.ones(1, np.uint64)]) -> np.ndarray:
-    """Weights of the places within a word."""
+def place_weights(count: int, cache: list[np.ndarray] = [np.ones(1, np.uint64)]) -> np.ndarray:
+    """Weights of the places within a word. They follow no rule that a patterned word could cancel out."""
     if len(cache[0]) < count:
-        steps = np.full(max(count, 1 << 12), _BASE, np.uint64)
-        steps[0] = 1
-        cache[0] = np.cumprod(steps, dtype=np.uint64)
+        cache[0] = mix(np.arange(3, max(count, 1 << 12) + 3, dtype=np.uint64)) | np.uint64(1)
     return cache[0]
 
 
@@ -81,7 +78,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     lead = starts[0]
     place = np.arange(lead, len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
-    values = _BYTE[text[lead:]] * powers(int(place.max()) + 1)[place]
+    values = _BYTE[text[lead:]] * place_weights(int(place.max()) + 1)[place]
     values[apart[lead:]] = 0
     return mix(np.add.reduceat(values, starts - lead)), np.searchsorted(starts, inner)
 

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from marquee.llm.jaccard import meeting_keys
+from marquee.llm.jaccard import links_within, meeting_keys
+from marquee.llm.words import hash_words
 
 
 def left_over(grams, percent, order):
@@ -30,3 +31,17 @@ def test_linked_sets_share_a_key(percent):
             order = draw.integers(0, 2**64, dtype=np.uint64)
             assert len(np.intersect1d(left_over(first, percent, order), left_over(second, percent, order)))
     assert linked > 300
+
+
+def test_very_large_sets_link_at_exactly_the_limit():
+    grams = np.arange(745_690, dtype=np.uint64)
+    assert links_within([grams, grams[:671_121]], 90) == [(0, 1)]
+    assert links_within([grams, grams[:671_120]], 90) == []
+
+
+def test_patterned_words_have_hashes_of_their_own():
+    first = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    text = f"{first} {first.translate({97: 98, 98: 97})} {first}".encode()
+    hashes, _ = hash_words(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert len(hashes) == 3
+    assert hashes[0] == hashes[2] != hashes[1]
