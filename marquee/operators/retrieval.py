@@ -17,11 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.vectors import cosine, norm
-from marquee.session import ship_package
+from marquee.session import materialize, ship_package
 
 DEFAULT_MAX_BLOCK_BYTES = 64 * 1024 * 1024
 #: Movies, the first by the hash of their id, from which cells are learnt.
-CELL_SAMPLE = 20_000
+CELL_SAMPLE = 50_000
+#: Movies of that sample for each cell.
+SAMPLE_PER_CELL = 50
+#: Users, likewise, for whom the number of cells to search is found.
+PROBE_SAMPLE = 200
+MAX_CELLS = 2_000
 METRICS = ("cosine", "inner_product", "squared_l2")
 TOPK_SCHEMA = "user_id long, movie_id long, score double"
 
@@ -49,40 +54,37 @@ def _top_rows(user_ids, scores, item_ids, k, largest=True):
                          "score": np.concatenate(out_s)})
 
 
-def _scorer(k: int, metric: str, cells=None, nprobe: int | None = None):
-    """Each user's top k among one shard; ``cells`` is a broadcast table of centroids."""
+def _scorer(k: int, metric: str):
+    """Each user's top k among one shard."""
     def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if users.empty or items.empty:
             return _top_rows([], np.zeros((0, 0)), None, k)
         ids, uids = items["movie_id"].to_numpy(dtype=np.int64), users["user_id"].to_numpy(dtype=np.int64)
-        mat = np.stack(items["embedding"].to_numpy()).astype(np.float64)
-        vectors = np.stack(users["embedding"].to_numpy()).astype(np.float64)
-        unit = mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)
-        cell_of = None if cells is None else _nearest_cell(unit, cells.value)
+        mat, vectors = _matrix(items["embedding"]), _matrix(users["embedding"])
+        unit = _unit(mat)
         chunk = max(1, (1 << 22) // len(ids))
-        found = []
-        for start in range(0, len(uids), chunk):
-            u = vectors[start:start + chunk]
-            uid = uids[start:start + chunk]
-            if cells is None:
-                found.append(_top_rows(uid, _scores(u, mat, unit, metric), ids, k, metric != "squared_l2"))
-                continue
-            # Approximate path: score only the items of each user's nprobe nearest cells.
-            un = u / np.linalg.norm(u, axis=1, keepdims=True)
-            for r in range(len(uid)):
-                near = np.zeros(len(cells.value), bool)
-                near[np.argsort(-(cells.value @ un[r]))[:nprobe]] = True
-                members = np.nonzero(near[cell_of])[0]
-                if len(members):
-                    s = _scores(u[r:r + 1], mat[members], unit[members], metric)
-                    found.append(_top_rows(uid[r:r + 1], s, ids[members], k, metric != "squared_l2"))
-        return pd.concat(found) if found else _top_rows([], np.zeros((0, 0)), None, k)
+        return pd.concat([_top_rows(uids[i:i + chunk], _scores(vectors[i:i + chunk], mat, unit, metric), ids, k, metric != "squared_l2")
+                          for i in range(0, len(uids), chunk)])
     return run
 
 
-def _nearest_cell(unit: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64)
+
+
+def _unit(mat: np.ndarray) -> np.ndarray:
+    return mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)
+
+
+def _nearest_cells(unit: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` cells nearest to each vector, in any order."""
+    def nearest(close: np.ndarray) -> np.ndarray:
+        if count == 1:
+            return np.argmax(close, axis=1)[:, None]
+        return np.argpartition(-close, min(count, close.shape[1]) - 1, axis=1)[:, :count]
+
     chunk = max(1, (1 << 22) // len(centroids))
-    return np.concatenate([np.argmax(unit[i:i + chunk] @ centroids.T, axis=1) for i in range(0, len(unit), chunk)])
+    return np.concatenate([nearest(unit[i:i + chunk] @ centroids.T) for i in range(0, len(unit), chunk)])
 
 
 def _scores(u, mat, unit, metric):
@@ -93,21 +95,25 @@ def _scores(u, mat, unit, metric):
     return (np.sum(u * u, axis=1, keepdims=True) - 2.0 * (u @ mat.T) + np.sum(mat * mat, axis=1)[None, :])
 
 
-def _kmeans(mat: np.ndarray, cells: int, seed: int, iters: int = 15) -> np.ndarray:
-    """Centroids of spherical k-means on a sample of item vectors."""
-    unit = mat / np.maximum(np.linalg.norm(mat, axis=1, keepdims=True), 1e-300)
-    rng = np.random.default_rng(seed)
-    cent = unit[rng.choice(len(unit), size=cells, replace=False)]
+def _kmeans(unit: np.ndarray, cells: int, seed: int, iters: int = 12) -> np.ndarray:
+    """Centroids of spherical k-means."""
+    cent = unit[np.random.default_rng(seed).choice(len(unit), size=cells, replace=False)]
     for _ in range(iters):
-        assign = np.argmax(unit @ cent.T, axis=1)
-        for c in range(cells):
-            members = unit[assign == c]
-            if len(members):
-                m = members.sum(axis=0)
-                cent[c] = m / max(np.linalg.norm(m), 1e-300)
+        cell = _nearest_cells(unit, cent, 1)[:, 0]
+        order = np.argsort(cell, kind="stable")
+        filled, first = np.unique(cell[order], return_index=True)
+        cent[filled] = _unit(np.add.reduceat(unit[order], first))
     return cent
 
 
+def _probes_needed(users: np.ndarray, items: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
+    """Cells that users must search, nearest first, to find ``recall`` of their best ``k`` among ``items``."""
+    best = np.argsort(-(users @ items.T), axis=1, kind="stable")[:, :k]
+    place = np.argsort(np.argsort(-(users @ centroids.T), axis=1), axis=1)
+    reached = np.sort(np.take_along_axis(place, _nearest_cells(items, centroids, 1)[:, 0][best], 1).ravel())
+    return int(reached[min(math.ceil(recall * len(reached)), len(reached)) - 1]) + 1
+
+
 def _blocks(vectors: DataFrame, max_bytes: int) -> int:
     """How many blocks of ``max_bytes`` the vectors fill."""
     stats = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("embedding")).alias("w")).first()
@@ -156,27 +162,58 @@ def top_k_similar(users: DataFrame, items: DataFrame, k: int = 10, metric: str =
     return _rank(found, k, ascending=(metric == "squared_l2"))
 
 
+def _first_vectors(df: DataFrame, key: str, count: int) -> np.ndarray:
+    """Unit vectors of the first ``count`` rows by the hash of their id."""
+    rows = df.orderBy(F.xxhash64(key), key).limit(count).select("embedding").toPandas()
+    return _unit(_matrix(rows["embedding"])) if len(rows) else np.zeros((0, 0))
+
+
 def top_k_similar_approx(users: DataFrame, items: DataFrame, k: int = 10, cells: int | None = None,
-                         nprobe: int | None = None, seed: int = 7,
+                         nprobe: int | None = None, recall: float = 0.95, seed: int = 7,
                          max_block_bytes: int = DEFAULT_MAX_BLOCK_BYTES) -> DataFrame:
-    """Approximate top-k by cosine: items are clustered into cells and each user
-    scores only the items of its ``nprobe`` nearest cells (an inverted-file index).
+    """Approximate top-k by cosine from an index of items by cell.
+
+    Items fall into cells, as many as the root of their number up to
+    ``MAX_CELLS``. Users meet only the items of the ``nprobe`` cells nearest to
+    them, in a join on the cell. By default, that number is what finds
+    ``recall`` of the best ``k`` for a sample of users.
 
-    Cells are learnt from ``CELL_SAMPLE`` movies at most; every movie belongs to
-    the nearest one. Returned scores are exact cosines of the returned pairs.
+    Cells are learnt from ``CELL_SAMPLE`` movies at most and the number of
+    probes from ``PROBE_SAMPLE`` users among them; every movie is indexed. In a
+    larger catalog the best movies lie closer, so a sample asks for too many
+    cells rather than too few. Returned scores are exact cosines.
     """
     spark = users.sparkSession
     ship_package(spark)
     queries = users.select("user_id", "embedding").where(
         F.col("embedding").isNotNull() & (norm("embedding") > 0))
     movies = scoring_items(items)
-    sample = movies.orderBy(F.xxhash64("movie_id"), "movie_id").limit(CELL_SAMPLE).select("embedding").toPandas()
-    if sample.empty:
+    sample, asking = _first_vectors(movies, "movie_id", CELL_SAMPLE), _first_vectors(queries, "user_id", PROBE_SAMPLE)
+    if not len(sample) or not len(asking):
         return spark.createDataFrame([], "user_id long, rank int, movie_id long, score double")
-    n_cells = min(cells or max(1, int(math.sqrt(len(sample)))), len(sample))
-    probe = nprobe or max(1, math.ceil(n_cells / 2))
-    centroids = spark.sparkContext.broadcast(_kmeans(np.stack(sample["embedding"].to_numpy()).astype(np.float64), n_cells, seed))
-    return _rank(_meet(queries, movies, max_block_bytes, _scorer(k, "cosine", centroids, probe)), k)
+    n_cells = min(cells or min(max(1, math.isqrt(movies.count())), MAX_CELLS), len(sample))
+    centroids = _kmeans(sample[:SAMPLE_PER_CELL * n_cells], n_cells, seed)
+    probes = nprobe or _probes_needed(asking, sample, centroids, k, recall)
+    shared = spark.sparkContext.broadcast(centroids)
+
+    def nearest(count: int):
+        @F.pandas_udf("array<int>")
+        def cells_of(vectors: pd.Series) -> pd.Series:
+            return pd.Series(list(_nearest_cells(_unit(_matrix(vectors)), shared.value, count).astype(np.int32)))
+        return F.explode(cells_of("embedding")).alias("cell")
+
+    index = materialize(movies.select("movie_id", "embedding", nearest(1)))
+    asked = materialize(queries.select("user_id", "embedding", nearest(probes)))
+    # A crowded cell is cut into parts, so that no task holds more than two blocks.
+    rows = max(1, max_block_bytes // (8 * centroids.shape[1]))
+    part = lambda df, name: df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / rows).cast("int").alias(name))
+    sizes = F.broadcast(part(index, "shards").join(part(asked, "blocks"), "cell"))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    own = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)).cast("int")
+    met = asked.join(sizes, "cell").select("cell", "user_id", "embedding", own("user_id", "blocks").alias("block"), each("shards").alias("shard"))
+    held = index.join(sizes, "cell").select("cell", "movie_id", "embedding", own("movie_id", "shards").alias("shard"), each("blocks").alias("block"))
+    by = ["cell", "block", "shard"]
+    return _rank(met.groupBy(*by).cogroup(held.groupBy(*by)).applyInPandas(_scorer(k, "cosine"), TOPK_SCHEMA), k)
 
 
 def popular_list(popular: DataFrame, k: int = 20):

@@ -47,7 +47,7 @@ def test_only_the_cell_sample_reaches_the_driver(spark, monkeypatch):
     assert sizes == []
     every = rt.top_k_similar_approx(users, items, 10, cells=7, nprobe=7, max_block_bytes=4000).collect()
     assert {(r["user_id"], r["movie_id"]) for r in every} == exact
-    assert sizes == [50]
+    assert sizes == [50, 20]
 
 
 def test_zero_vectors_rank_between_positive_and_negative_cosines(spark):
