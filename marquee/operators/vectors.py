@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import ship_package
-from marquee.functions.vectors import (is_dense, normalize_column, sum_columns,
+from marquee.sources.tables import MissingColumnsError
+from marquee.functions.vectors import (is_dense, normalize_column, parse_vector_text, sum_columns,
                                        weighted_mean_from_sums, weighted_sum_aggs)
 
 ITEM_WIDTH = 32
@@ -28,6 +31,31 @@ def clean_item_vectors(raw: DataFrame, width: int = ITEM_WIDTH, id_col: str = "m
     return normalize_column(picked, "embedding")
 
 
+MOVIE_DUMP = (("movie_id", "movieId", "movieID"), ("movie_embedding", "embedding", "vector"))
+USER_DUMP = (("user_id", "userId", "userID"), ("user_embedding", "embedding", "long_term_embedding"))
+
+
+def read_vector_dump(dump: DataFrame, names: tuple[tuple[str, ...], tuple[str, ...]] = MOVIE_DUMP) -> DataFrame:
+    """``id, embedding`` of a dump that may name its columns in several ways and write vectors as lists or JSON text.
+
+    The first name present counts, in its exact letter case. Unreadable text is no vector.
+    """
+    found = [next((name for name in options if name in dump.columns), None) for options in names]
+    if None in found:
+        wanted = " and ".join(" or ".join(options) for options in names)
+        raise MissingColumnsError(f"a vector dump needs {wanted}; it has {', '.join(dump.columns)}")
+    vector = F.col(found[1])
+    if isinstance(dump.schema[found[1]].dataType, T.StringType):
+        vector = parse_vector_text(vector)
+    return dump.select(F.col(found[0]).cast("long").alias("id"), vector.cast("array<double>").alias("embedding"))
+
+
+def merge_vector_dumps(dumps: list[DataFrame], width: int = ITEM_WIDTH, names: tuple = MOVIE_DUMP, key: str = "movie_id") -> DataFrame:
+    """One unit-length vector per id from all dumps together, however their rows are spread or repeated."""
+    rows = reduce(DataFrame.unionByName, [read_vector_dump(dump, names) for dump in dumps])
+    return clean_item_vectors(rows, width, "id").withColumnRenamed("movie_id", key)
+
+
 def hashing_encoder(width: int = 384, seed: int = 17):
     """A dependency-free text encoder: signed feature hashing of word tokens, L2-normalised.
 

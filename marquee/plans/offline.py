@@ -14,6 +14,7 @@ from marquee.functions.vectors import cosine
 from marquee.operators import profiles as prof
 from marquee.operators import ratings as rat
 from marquee.operators import training as tr
+from marquee.operators.rating_model import RatingModel, train_rating_model
 from marquee.operators.vectors import ITEM_WIDTH, clean_item_vectors
 from marquee.session import materialize, new_work_dir
 from marquee.sources import versions
@@ -337,3 +338,12 @@ def split_dataset_per_user(spark: SparkSession, data_dir: str, out_root: str | N
     return spark.read.parquet(manifest["data_path"]).select(
         "user_id", "future_event_order", "movie_id", "timestamp", "rating_raw", "rating_jittered", "label",
         "user_embedding", "movie_embedding", "dataset_split")
+
+
+def predict_heldout_ratings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train a rating model on all histories, save it, and predict every held-out rating with the saved model."""
+    rows = timeline(spark, data_dir)
+    path = model_path or new_work_dir(spark, "rating_model")
+    train_rating_model(rat.history_features(rows)).save(path)
+    return RatingModel.load(spark, path).predict(rat.future_events(rows)).select(
+        "user_id", "future_event_order", "movie_id", "rating", "predicted_rating")

@@ -11,6 +11,7 @@ from marquee.functions.times import export_version_time
 from marquee.operators import events as ev
 from marquee.operators import online as on
 from marquee.operators import retrieval as rt
+from marquee.operators.logs import new_log_events
 from marquee.operators.training import split_by_position as positional_split
 from marquee.operators.training import watch_label
 from marquee.plans.offline import clean_movie_vectors
@@ -254,3 +255,10 @@ def split_online_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(manifest["data_path"]).select(
         "export_version", "file_name", "event_id", "user_id", "movie_id", "user_embedding", "movie_embedding",
         "label", "dataset_split")
+
+
+def read_new_log_events(spark: SparkSession, data_dir: str, processed_until: str = "2026-11-25 00:00:00", limit: int | None = None) -> DataFrame:
+    """All auth and watch events past the last ids that had arrived before ``processed_until``."""
+    auth, watch = read_table(spark, data_dir, "auth_events"), read_table(spark, data_dir, "watch_events")
+    last = [ev.offset_before(log, processed_until) for log in (auth.withColumnRenamed("auth_event_id", "event_id"), watch)]
+    return new_log_events(auth, watch, *last, limit=limit)

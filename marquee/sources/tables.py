@@ -7,11 +7,14 @@ Column names match case-insensitively, as the raw CSV headers do.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import ensure_utc
+from marquee.sources.store import Store
 
 L, S, D = T.LongType(), T.StringType(), T.DoubleType()
 TS = T.TimestampType()
@@ -40,6 +43,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "auth_events": _schema(
         ("auth_event_id", L), ("user_id", L), ("session_id", S), ("event_type", S),
         ("event_time", TS), ("created_at", TS), ("metadata_json", S)),
+    "player_watches": _schema(
+        ("event_id", L), ("user_id", L), ("movie_id", L), ("event_time", TS),
+        ("watch_duration_seconds", D), ("created_at", TS)),
     "watch_exports": _schema(
         ("export_version", S), ("file_name", S), ("event_id", L), ("user_id", L),
         ("movie_id", L), ("session_id", S), ("event_type", S), ("event_time", TS),
@@ -96,26 +102,45 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
-                   columns: list[str] | None = None, multiline: bool = False) -> DataFrame:
-    """Typed, projected CSV scan.
-
-    Every field is read as text and converted with ``try_cast``, so an
-    unreadable value becomes null instead of failing the job. Headers match
-    case-insensitively.
+                   columns: list[str] | None = None) -> DataFrame:
+    """Typed, projected rows of a CSV file, or of all CSV files in a folder.
+
+    Each file's own header says which column is which, in any order and letter
+    case; further columns are left out, and a missing one fails the job with
+    its name and file. Double quotes enclose fields, a quote within is doubled,
+    and fields may hold line breaks, so one task reads a whole file. Empty
+    fields are null. Every field is read as text; an unreadable value becomes
+    null instead of failing the job. Whole numbers keep all digits.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multiline).option("inferSchema", False).csv(path))
     names = columns or schema.fieldNames()
-    projected = require_columns(raw, names, path)
-    types = {f.name: f.dataType for f in schema.fields}
-    out = []
-    for n in names:
-        t = types[n]
-        if isinstance(t, T.StringType):
-            out.append(F.col(n))
-        elif isinstance(t, (T.LongType, T.IntegerType)):
-            # "3.0" style ids: read as a decimal number first, then narrow.
-            out.append(F.col(n).try_cast("double").try_cast(t).alias(n))
-        else:
-            out.append(F.col(n).try_cast(t).alias(n))
-    return projected.select(*out)
+    store = Store(spark, path)
+    by_header: dict[str, list[str]] = {}
+    for file in store.list_files(path, ".csv"):
+        by_header.setdefault(store.read_first_line(file), []).append(file)
+    if not by_header:
+        raise FileNotFoundError(f"no CSV files at {path}")
+    parts = []
+    for files in by_header.values():
+        raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+               .option("encoding", "UTF-8").csv(files))
+        parts.append(require_columns(raw, names, files[0]))
+    return reduce(DataFrame.unionByName, parts).select(*[_typed_text(n, schema[n].dataType).alias(n) for n in names])
+
+
+def _typed_text(name: str, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):
+        return F.col(name)
+    if isinstance(kind, (T.LongType, T.IntegerType)):
+        # Some tools write whole numbers as 3.0.
+        return F.regexp_replace(F.trim(name), r"\.0*$", "").try_cast(kind)
+    return F.col(name).try_cast(kind)
+
+
+def import_csv_tables(spark: SparkSession, csv_dir: str, data_dir: str, names: list[str]) -> None:
+    """Turn ``csv_dir/NAME.csv``, each a file or a folder of files, into the Parquet tables that all jobs read.
+
+    The catalog job needs ``movies``, ``links``, ``tags`` and ``movie_metadata``,
+    the user profile job ``ratings`` and ``movie_vectors``.
+    """
+    for name in names:
+        read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name]).write.parquet(table_path(data_dir, name))

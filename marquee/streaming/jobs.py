@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import events as ev
+from marquee.operators.logs import LOG_COLUMNS, auth_rows, watch_rows
 from marquee.sources.store import Store
 from marquee.streaming.tables import write_batch
 
@@ -92,18 +93,8 @@ def export_stamp(store: Store, batch_id: int) -> str:
     return stamp
 
 
-EXPORT_COLUMNS = ["log", "event_id", "user_id", "movie_id", "session_id", "event_type", "event_time",
-                  "watch_duration_seconds", "metadata_json", "created_at"]
-
-
 def export_rows(auth: DataFrame, watch: DataFrame) -> DataFrame:
-    a = auth.select(F.lit("auth").alias("log"), F.col("auth_event_id").alias("event_id"), "user_id",
-                    F.lit(None).cast("long").alias("movie_id"), "session_id", "event_type", "event_time",
-                    F.lit(None).cast("double").alias("watch_duration_seconds"), "metadata_json", "created_at")
-    w = watch.select(F.lit("watch").alias("log"), "event_id", "user_id", "movie_id", "session_id", "event_type",
-                     "event_time", "watch_duration_seconds", F.lit(None).cast("string").alias("metadata_json"),
-                     "created_at")
-    return a.unionByName(w)
+    return auth_rows(auth).unionByName(watch_rows(watch))
 
 
 def start_export(auth: DataFrame, watch: DataFrame, out_root: str, checkpoint: str, trigger: dict | None = None):
@@ -141,11 +132,11 @@ def read_exports(spark: SparkSession, out_root: str) -> DataFrame:
             if store.exists(path):
                 parts.append(spark.read.parquet(path).withColumn("export_version", F.lit(stamp)))
     if not parts:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in EXPORT_COLUMNS + ["export_version"]))
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in LOG_COLUMNS + ["export_version"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*EXPORT_COLUMNS, "export_version")
+    return out.select(*LOG_COLUMNS, "export_version")
 
 
 __all__ = ["start_user_state", "start_session_state", "start_window_counts", "start_popular_movies",
