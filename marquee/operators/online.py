@@ -99,18 +99,25 @@ def coverage_report(exports: DataFrame, snapshots: DataFrame, coverage: float =
                     width: int = 32) -> DataFrame:
     """Per file: rows, matched rows, coverage and the walked versions, newest first.
 
-    Walked versions are the usable versions in [stop, export time], where
-    stop is the version at which the walk ended; the version list is
-    one row per snapshot run, so it is small next to the files.
+    Walked versions are the usable ones from the time at which the walk ended up
+    to the export time. Version times are numbered, so each file finds its
+    versions by their numbers.
     """
     matches, files = asof_matches(exports, snapshots, coverage, width)
     matched = (matches.where(F.coalesce(F.col("__walked"), F.lit(False)))
                       .groupBy(*FILE_KEY).agg(F.sum("rows").alias("matched_rows")))
     versions = usable_snapshots(snapshots, width).select("version", "version_time").distinct()
-    in_range = (F.col("version_time") <= F.col("export_time")) & (
-        F.col("stop_time").isNull() | (F.col("version_time") >= F.col("stop_time")))
-    walked = (files.join(versions, in_range, "inner")
-                   .groupBy(*FILE_KEY)
+    # One row per snapshot run and per export time.
+    times = versions.select("version_time").distinct().withColumn("number", F.row_number().over(Window.orderBy("version_time")))
+    points = times.toDF("t", "number").unionByName(
+        files.select(F.col("export_time").alias("t"), F.lit(None).cast("int").alias("number")).distinct())
+    newest = points.select(F.col("t").alias("export_time"), F.max("number").over(Window.orderBy("t")).alias("newest"), "number") \
+                   .where("number is null").drop("number")
+    oldest = times.select(F.col("version_time").alias("stop_time"), F.col("number").alias("oldest"))
+    reach = files.join(newest, "export_time").join(oldest, "stop_time", "left").withColumn("oldest", F.coalesce("oldest", F.lit(1)))
+    walked = (reach.where(F.col("oldest") <= F.col("newest"))
+                   .select(*FILE_KEY, F.explode(F.sequence("oldest", "newest")).alias("number"))
+                   .join(versions.join(times, "version_time"), "number").groupBy(*FILE_KEY)
                    .agg(F.sort_array(F.collect_list(F.struct("version_time", "version")), asc=False).alias("v")))
     report = files.join(matched, FILE_KEY, "left").join(walked, FILE_KEY, "left")
     m = F.coalesce(F.col("matched_rows"), F.lit(0)).cast("long")

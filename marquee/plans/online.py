@@ -50,13 +50,14 @@ def decided_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An accept/reject decision, with its reason, for every event and unreadable body.
 
-    Rejected rows are also written to a ``rejects`` table, under ``out_dir`` or a fresh work folder.
+    Decisions are made once and written under ``out_dir`` or a fresh work folder,
+    rejected rows apart from accepted ones.
     """
     decided = decided_events(spark, data_dir).select(
         "request_id", "kind", "position", "user_id", "session_id", "event_type", "reject_reason")
-    out = out_dir or new_work_dir(spark, "validate_events")
-    write_parquet_parts(decided.where(F.col("reject_reason").isNotNull()), f"{out}/rejects")
-    return decided
+    out = f"{out_dir or new_work_dir(spark, 'validate_events')}/decisions"
+    write_parquet_parts(decided.withColumn("rejected", F.col("reject_reason").isNotNull()), out, partition_by=["rejected"])
+    return spark.read.schema(decided.schema).parquet(out).select(decided.columns)
 
 
 def track_user_state(spark: SparkSession, data_dir: str) -> DataFrame:
