@@ -10,7 +10,7 @@ pieces are merged in lock step, one tree per row of a matrix.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -203,9 +203,6 @@ class Encoder:
         return b"".join(map(self.vocabulary.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
-_ENCODERS: dict[int, Encoder] = {}
-
-
 class Coder(NamedTuple):
     """Column functions of one vocabulary."""
 
@@ -229,32 +226,30 @@ def coder(spark: SparkSession, path: str) -> Coder:
     ship_package(spark)
     shared: Broadcast = spark.sparkContext.broadcast(Vocabulary.read(path))
 
-    def own_encoder() -> Encoder:
-        found = _ENCODERS.get(shared.value.pairs.ctypes.data)
-        if found is None:
-            _ENCODERS.clear()
-            found = _ENCODERS[shared.value.pairs.ctypes.data] = Encoder(shared.value)
-        return found
-
     def id_lists(coded: list[np.ndarray]) -> pa.Array:
         ends = np.cumsum([0, *map(len, coded)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
 
+    # Each task has an encoder of its own, so that workers reused by later jobs hold nothing.
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(own_encoder().encode([text or "" for text in texts.to_pylist()]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for texts in batches:
+            yield id_lists(encoder.encode([text or "" for text in texts.to_pylist()]))
 
     @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        encoder = own_encoder()
-        return pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for ids in batches:
+            yield pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
-    def encode_and_decode(texts: pa.Array) -> pa.Array:
-        encoder = own_encoder()
-        coded = encoder.encode([text or "" for text in texts.to_pylist()])
-        decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
-        return pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"])
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for texts in batches:
+            coded = encoder.encode([text or "" for text in texts.to_pylist()])
+            decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
+            yield pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"])
 
     # Else a plan that reads the ids twice would encode twice.
     return Coder(encode.asNondeterministic(), decode, encode_and_decode.asNondeterministic())
