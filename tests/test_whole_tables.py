@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.text import parse_genres
-from marquee.operators.ranking import positions_within_groups
+from marquee.operators import ranking
 from marquee.plans import catalog, offline, online, streams
 from marquee.sources.store import Store
 from marquee.sources.tables import read_table
@@ -73,17 +73,15 @@ def test_genres_are_split_before_they_are_cleaned(spark):
     assert spark.range(1).select(parse_genres(F.lit("a<b|c>d"))).first()[0] == ["a<b", "c>d"]
 
 
-def test_split_groups_are_shuffled_by_their_parts(spark):
+def test_a_large_group_is_ranked_by_several_tasks(spark, monkeypatch):
     rows = spark.createDataFrame([(1, i % 50, i) for i in range(400)] + [(2, None, 1)], "user_id long, t long, i long")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        ranked = positions_within_groups(rows, ["user_id"], ["t", "i"], rows_per_task=100)
-        plan = ranked._jdf.queryExecution().executedPlan().toString()
-        assert "hashpartitioning(user_id" in plan and "__bucket" in plan.split("REPARTITION_BY_COL")[0].splitlines()[-1]
-        found = [(r.t, r.i) for r in ranked.where("user_id = 1").orderBy("ord").collect()]
-        assert found == sorted(found) and len(found) == 400
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    placed, keep = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda df: placed.append(keep(df)) or placed[-1])
+    ranked = ranking.positions_within_groups(rows, ["user_id"], ["t", "i"], rows_per_task=100)
+    found = [(r.t, r.i) for r in ranked.where("user_id = 1").orderBy("ord").collect()]
+    assert found == sorted(found) and len(found) == 400
+    sizes = [r["count"] for r in placed[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 200
 
 
 def test_jobs_do_not_depend_on_the_session_time_zone(spark, sf0001):
