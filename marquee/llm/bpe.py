@@ -30,6 +30,8 @@ NO_PAIR = np.int64(1) << 62
 SHORT = 64
 #: Words merged at once; their trees should fit into a core's cache.
 LOCKED = 4096
+#: Texts of a batch that are turned into ids at once.
+PART_ROWS = 512
 #: English endings; letters, numbers or other signs with a blank before them; white space but for the blank that a word takes.
 PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -226,6 +228,11 @@ def coder(spark: SparkSession, path: str) -> Coder:
     ship_package(spark)
     shared: Broadcast = spark.sparkContext.broadcast(Vocabulary.read(path))
 
+    def parts_of(texts: pa.Array) -> Iterator[list[str]]:
+        """A batch in parts of ``PART_ROWS``, so that few texts are held in a second form; one empty part if it has none."""
+        for i in range(0, max(len(texts), 1), PART_ROWS):
+            yield [text or "" for text in texts[i:i + PART_ROWS].to_pylist()]
+
     def id_lists(coded: list[np.ndarray]) -> pa.Array:
         ends = np.cumsum([0, *map(len, coded)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *coded])))
@@ -235,7 +242,7 @@ def coder(spark: SparkSession, path: str) -> Coder:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield id_lists(encoder.encode([text or "" for text in texts.to_pylist()]))
+            yield pa.concat_arrays([id_lists(encoder.encode(part)) for part in parts_of(texts)])
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -247,9 +254,12 @@ def coder(spark: SparkSession, path: str) -> Coder:
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            coded = encoder.encode([text or "" for text in texts.to_pylist()])
-            decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
-            yield pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"])
+            done = []
+            for part in parts_of(texts):
+                coded = encoder.encode(part)
+                decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
+                done.append(pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(done)
 
     # Else a plan that reads the ids twice would encode twice.
     return Coder(encode.asNondeterministic(), decode, encode_and_decode.asNondeterministic())
