@@ -278,3 +278,24 @@ def select_candidates(log_users: DataFrame, vectors: DataFrame, items: DataFrame
            .select("user_id", F.lit("popular").alias("category"), "movie_id", "score", "rank",
                    F.lit(None).cast("array<double>").alias("embedding")))
     return emb.unionByName(pop)
+
+
+def candidate_coverage(heldout: DataFrame, vectors: DataFrame, items: DataFrame, popular: DataFrame,
+                       k: int = 10, popular_k: int = 20) -> DataFrame:
+    """``user_id, category, heldout_count, candidate_count, hit_count, coverage`` for every user of ``heldout``.
+
+    Candidates are those of ``select_candidates``: similar movies for users with
+    a usable vector, popular ones for the rest. ``coverage`` is the share of a
+    user's distinct held-out movies that are among them.
+    """
+    users = heldout.select("user_id").distinct()
+    found = select_candidates(users, vectors, items, popular, k, popular_k)
+    flags = lambda df, held, offered: df.select("user_id", "movie_id", F.lit(held).alias("held"), F.lit(offered).alias("offered"))
+    movies = flags(heldout, 1, 0).unionByName(flags(found, 0, 1)).groupBy("user_id", "movie_id").agg(
+        F.max("held").alias("held"), F.max("offered").alias("offered"))
+    counts = movies.groupBy("user_id").agg(*[F.sum(x).cast("int").alias(name) for x, name in (
+        (F.col("held"), "heldout_count"), (F.col("offered"), "candidate_count"), (F.col("held") * F.col("offered"), "hit_count"))])
+    similar = vectors.where(F.col("embedding").isNotNull() & (norm("embedding") > 0)).select("user_id", F.lit("embedding").alias("category"))
+    return counts.join(similar, "user_id", "left").select(
+        "user_id", F.coalesce("category", F.lit("popular")).alias("category"), "heldout_count", "candidate_count", "hit_count",
+        (F.col("hit_count") / F.col("heldout_count")).alias("coverage"))

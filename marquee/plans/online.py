@@ -11,13 +11,16 @@ from marquee.functions.times import export_version_time
 from marquee.operators import events as ev
 from marquee.operators import online as on
 from marquee.operators import retrieval as rt
+from marquee.operators.co_watching import co_watched
 from marquee.operators.logs import new_log_events
+from marquee.operators.profiles import fuse_user_vectors, user_vectors
+from marquee.operators.ratings import future_events, history_features
 from marquee.operators.training import split_by_position as positional_split
 from marquee.operators.training import watch_label
-from marquee.plans.offline import clean_movie_vectors
+from marquee.plans.offline import clean_movie_vectors, timeline
 from marquee.session import materialize, new_work_dir
 from marquee.sources import versions
-from marquee.sources.sinks import write_parquet_parts, write_splits
+from marquee.sources.sinks import write_jsonl, write_parquet_parts, write_splits
 from marquee.sources.store import Store
 from marquee.sources.tables import read_table
 
@@ -191,8 +194,23 @@ def batch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                 10, 20)
 
 
+def co_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each movie, the ten others whose viewers overlap most with its own."""
+    return co_watched(read_table(spark, data_dir, "watch_events", ["user_id", "movie_id"]), 10)
 
 
+def candidate_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per user, the share of held-out movies among the candidates that earlier ratings lead to.
+
+    The mean of each category is written to ``category_means`` in ``out_dir``.
+    """
+    ratings, items = timeline(spark, data_dir), clean_movie_vectors(spark, data_dir)
+    vectors = fuse_user_vectors(user_vectors(history_features(ratings), items, VECTOR_WIDTH)).withColumnRenamed("user_embedding", "embedding")
+    covered = materialize(rt.candidate_coverage(future_events(ratings), materialize(vectors), items, refresh_popular_movies(spark, data_dir)))
+    means = covered.groupBy("category").agg(F.count("*").alias("users"), F.avg("coverage").alias("mean_coverage"))
+    write_jsonl(means, f"{out_dir or new_work_dir(spark, 'candidate_coverage')}/category_means")
+    return covered
+
 
 def publish_online_samples(spark: SparkSession, exports: DataFrame, snapshots: DataFrame, items: DataFrame,
                            root: str, coverage: float = 0.8) -> dict:

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["movies", "links", "movie_metadata", "ratings", "tags", "movie_vectors", "watch_events",
-          "auth_events", "watch_exports", "vector_snapshots", "ingest_requests"]
+          "auth_events", "player_watches", "watch_exports", "vector_snapshots", "ingest_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
