@@ -1,11 +1,12 @@
-"""Repeated passages, found by seeds that every long passage holds.
-
-A seed is ``SEED`` words in a row. Of every ``WINDOW`` neighbouring places in a
-text, the one with the smallest hash begins a seed. That depends on the words
-there alone, so each passage of ``SEED + WINDOW - 1`` = 50 words holds a seed
-that is taken wherever the passage stands. Seeds are compared by the digest of
-their bytes, and those that two documents share are extended on both sides as
-far as the texts agree.
+"""Repeated passages, found by content-defined chunks that every long passage holds.
+
+A gear hash rolls over the bytes of a text; its value depends on the last 32
+bytes alone. Of every ``WINDOW`` neighbouring words, a chunk begins at the one
+that the smallest hash follows, and it ends after ``SHORTEST`` to ``LONGEST``
+words, again where the hash is smallest. So words put in before a passage shift
+no chunk within it, and each passage of ``PASSAGE`` words holds a chunk that is
+cut alike wherever the passage stands. Chunks are compared by digest, and those
+that two documents share are extended on both sides as far as the texts agree.
 """
 
 from __future__ import annotations
@@ -20,12 +21,18 @@ from pyspark.sql import functions as F
 
 from marquee.llm.shared import saved, whole_text
 from marquee.llm.sieve import Sieve
-from marquee.llm.words import hash_words, mix, pieces, text_buffers
+from marquee.llm.words import mix, pieces, text_buffers
 from marquee.session import ship_package
 
-SEED, WINDOW = 20, 31
+#: Words of the passages that are always found, and of the shortest and longest chunk.
+PASSAGE, SHORTEST, LONGEST = 50, 17, 24
+#: Neighbouring words of which one begins a chunk: as many as begin a longest chunk within a passage.
+WINDOW = PASSAGE - LONGEST + 1
+#: Bytes that the gear hash reaches back; the shortest chunk has more.
+GEAR_BYTES = 32
+_GEAR = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_NONE = np.uint64(2**64 - 1)
+_NONE = np.uint32(2**32 - 1)
 
 
 def slide(values: np.ndarray, best: Callable) -> np.ndarray:
@@ -35,18 +42,29 @@ def slide(values: np.ndarray, best: Callable) -> np.ndarray:
     return values
 
 
-def seed_places(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The words of consecutive texts at which seeds begin. At a text's ends, windows are cut short."""
-    order = hashes.copy()
-    for ahead in (1, 2, 3):
-        order[:-ahead] += hashes[ahead:] * np.uint64(2 * ahead + 1)
+def gear_hashes(text: np.ndarray) -> np.ndarray:
+    """The gear hash at each byte: the sum of the last 32 bytes' random numbers, each shifted by its distance."""
+    hashes, reach = _GEAR[text], 1
+    while reach < GEAR_BYTES:
+        earlier = hashes[:-reach] << np.uint32(reach)
+        hashes = hashes.copy()
+        hashes[reach:] += earlier
+        reach *= 2
+    return hashes
+
+
+def cut_chunks(text: np.ndarray, starts: np.ndarray, stops: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each chunk of consecutive texts, and the word after its last. At a text's ends, windows are cut short."""
+    hashes = gear_hashes(text)
     own = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
-    fits = np.flatnonzero(firsts[1:][own] - np.arange(len(hashes)) >= SEED)
+    fits = np.flatnonzero(firsts[1:][own] - np.arange(len(starts)) >= LONGEST)
     apart = WINDOW - 1
     place = fits + apart * (own[fits] + 1)
-    spread = np.full(len(hashes) + apart * (len(firsts) + 1), _NONE)
-    spread[place] = mix(order[fits])
-    return fits[spread[place] == slide(slide(spread, np.minimum), np.maximum)[place - apart]]
+    spread = np.full(len(starts) + apart * (len(firsts) + 1), _NONE)
+    spread[place] = hashes[starts[fits] + GEAR_BYTES - 1]
+    begin = fits[spread[place] == slide(slide(spread, np.minimum), np.maximum)[place - apart]]
+    lengths = np.arange(SHORTEST, LONGEST + 1)
+    return begin, begin + lengths[np.argmin(hashes[stops[begin[:, None] + lengths - 1] - 1], axis=1)]
 
 
 def word_bounds(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,21 +79,21 @@ def word_bounds(text: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def text_seeds(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """For each piece of a batch: its bytes, word starts and stops, each text's first word and first byte, and of
-    each seed the row, first word and digest."""
+def text_chunks(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each piece of a batch: its bytes, word starts and stops, each text's first word and first byte, the first row, and
+    of each chunk the row, first word, word after the last and digest."""
     data, offsets = text_buffers(batch.column("text"))
     for first, last in pieces(offsets):
         piece, begins = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        hashes, firsts = hash_words(data, offsets[first:last + 1])
-        if not len(hashes):
-            continue
         starts, stops = word_bounds(piece, begins)
-        at = seed_places(hashes, firsts)
+        if len(starts) < SHORTEST:
+            continue
+        firsts = np.searchsorted(starts, begins)
+        at, end = cut_chunks(piece, starts, stops, firsts)
         raw = piece.tobytes()
         digests = np.frombuffer(b"".join(hashlib.md5(raw[a:b]).digest() for a, b in zip(
-            starts[at].tolist(), stops[at + SEED - 1].tolist(), strict=True)), np.int64).reshape(-1, 2)
-        yield raw, starts, stops, firsts, begins, first, np.searchsorted(firsts, at, "right") - 1, at, digests
+            starts[at].tolist(), stops[end - 1].tolist(), strict=True)), np.int64).reshape(-1, 2)
+        yield raw, starts, stops, firsts, begins, first, np.searchsorted(firsts, at, "right") - 1, at, end, digests
 
 
 def agreeing(a: str, b: str) -> int:
@@ -88,7 +106,7 @@ def agreeing(a: str, b: str) -> int:
 
 
 def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Widen each seed as far as the text around it is that of the first document."""
+    """Widen each chunk as far as the text around it is that of the first document."""
     def begun(text: str) -> int:
         return len(text.encode().split())
 
@@ -100,10 +118,10 @@ def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             more = after[:agreeing(after, first_after)]
             wider.append((len(before[cut:].encode()), len(more.encode()), begun(before) - begun(before[:cut]), begun(more)))
         left, right, words_left, words_right = np.array(wider, np.int32).reshape(-1, 4).T
-        start, stop, word = (batch.column(x).to_numpy() for x in ("start", "stop", "word"))
+        start, stop, word, last_word = (batch.column(x).to_numpy() for x in ("start", "stop", "word", "last_word"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), batch.column("first_doc_id"),
-             *map(pa.array, (start - left, stop + right, word - words_left, word + SEED + words_right))],
+             *map(pa.array, (start - left, stop + right, word - words_left, last_word + words_right))],
             ["doc_id", "text_key", "first_doc_id", "start", "stop", "word", "last_word"])
 
 
@@ -113,9 +131,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, doc_id: str = "doc
     One row for each stretch, in bytes of the text, that is covered by passages
     which also occur in a document of smaller id; ``first_doc_id`` is the
     smallest id that holds the first of them. The first document keeps its
-    passage and isn't listed. Every repeated passage of 50 words is found, and
-    those from ``SEED`` words on where they hold a seed; short common lines are
-    spared. A seed is extended by the text of the first document that holds it.
+    passage and isn't listed. Every repeated passage of ``PASSAGE`` words is
+    found, and shorter ones where they hold a chunk; short common lines are
+    spared. A chunk is extended by the text of the first document that holds it.
     Null and empty texts have no passages, and rows with a null id take no part.
     ``text_key`` is the text's hash, which tells apart rows of one id.
     """
@@ -124,7 +142,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, doc_id: str = "doc
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *_, first, own, _, digests in text_seeds(batch):
+            for *_, first, own, _, _, digests in text_chunks(batch):
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(own + first)), pa.array(digests[:, 0].copy())], ["doc_id", "key"])
 
     shared = saved(rows.mapInArrow(digest, "doc_id long, key long").groupBy("key").agg(
@@ -133,28 +151,28 @@ def repeated_passages(docs: DataFrame, least_words: int = 20, doc_id: str = "doc
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for raw, starts, stops, firsts, begins, first, own, at, digests in text_seeds(batch):
+            for raw, starts, stops, firsts, begins, first, own, at, end, digests in text_chunks(batch):
                 kept = sieve.value(digests[:, 0].view(np.uint64))
-                own, at, digests = own[kept], at[kept], digests[kept]
-                start, stop, base = starts[at], stops[at + SEED - 1], begins[own]
+                own, at, end, digests = own[kept], at[kept], end[kept], digests[kept]
+                start, stop, base = starts[at], stops[end - 1], begins[own]
                 left = np.where(at - WINDOW > firsts[own], starts[np.maximum(at - WINDOW, 0)], base)
-                beyond = at + SEED - 1 + WINDOW
+                beyond = end - 1 + PASSAGE - SHORTEST
                 right = np.where(beyond < firsts[own + 1], stops[np.minimum(beyond, len(stops) - 1)], begins[own + 1])
                 cut = lambda a, b: pa.array([raw[x:y].decode() for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.string())
                 rows = pa.array(own + first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(rows), batch.column("text_key").take(rows), pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy()),
-                     *(pa.array(x.astype(np.int32)) for x in (start - base, stop - base, at - firsts[own])), cut(left, start), cut(stop, right)],
-                    ["doc_id", "text_key", "high", "low", "start", "stop", "word", "before", "after"])
-
-    # Cut twice rather than saved: the text around the seeds takes much room.
-    seeds = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        surround, "doc_id long, text_key long, high long, low long, start int, stop int, word int, before string, after string")
-    # Saved, so that the join can split the rows of a seed that very many documents hold.
-    seen = saved(seeds.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                     *(pa.array(x.astype(np.int32)) for x in (start - base, stop - base, at - firsts[own], end - firsts[own])), cut(left, start), cut(stop, right)],
+                    ["doc_id", "text_key", "high", "low", "start", "stop", "word", "last_word", "before", "after"])
+
+    # Cut twice rather than saved: the text around the chunks takes much room.
+    chunks = rows.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
+        surround, "doc_id long, text_key long, high long, low long, start int, stop int, word int, last_word int, before string, after string")
+    # Saved, so that the join can split the rows of a chunk that very many documents hold.
+    seen = saved(chunks.groupBy("high", "low").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
                                             F.min_by(F.struct("before", "after"), "doc_id").alias("around")).filter("first_doc_id < last").select(
         "high", "low", "first_doc_id", F.col("around.before").alias("first_before"), F.col("around.after").alias("first_after")), "passages")
-    again = seeds.join(seen, ["high", "low"]).filter(F.col("doc_id") > F.col("first_doc_id")).drop("high", "low").mapInArrow(
+    again = chunks.join(seen, ["high", "low"]).filter(F.col("doc_id") > F.col("first_doc_id")).drop("high", "low").mapInArrow(
         extend, "doc_id long, text_key long, first_doc_id long, start int, stop int, word int, last_word int")
     order = Window.partitionBy("doc_id", "text_key").orderBy("start", "stop")
     breaks = F.coalesce(F.col("start") > F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True)).cast("int")

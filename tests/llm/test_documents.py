@@ -215,3 +215,45 @@ def test_empty_tables(odd_documents, spark, tokenizer):
     found = [exact_duplicates(none), mix_sources(none), mixed_documents(none), similar_groups(none), repeated_passages(none),
              drop_repeated_lines(none), score_texts(none, F.lit(True)), identify(none, learn_profiles(none)), none.select(encode("text"))]
     assert [frame.count() for frame in found] == [0] * len(found)
+
+
+def test_passages_equal_a_search_by_brute_force(odd_documents, spark):
+    """Runs of 50 words or more that an earlier document holds too lie within the passages found, and those are no others."""
+    import random
+    import re
+    draw = random.Random(3)
+    some = lambda n: " ".join(str(draw.randrange(10**6)) for _ in range(n))
+    blocks = [some(n) for n in (60, 75, 200)]
+    texts = [" ".join(draw.choice([some(draw.randrange(40)), draw.choice(blocks)]) for _ in range(4)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(set)
+    for row in repeated_passages(docs).collect():
+        # Texts may agree within a word at a passage's ends; only whole words count here.
+        places = enumerate(re.finditer(r"\S+", texts[row.doc_id]))
+        found[row.doc_id].update(i for i, word in places if row.start <= word.start() and word.end() <= row.stop)
+    for number, text in enumerate(texts):
+        words, repeated = text.split(), set()
+        earlier = {tuple(x[i:i + 50]) for x in map(str.split, texts[:number]) for i in range(len(x) - 49)}
+        for i in range(len(words) - 49):
+            if tuple(words[i:i + 50]) in earlier:
+                repeated.update(range(i, i + 50))
+        assert repeated <= found[number]
+        short = {tuple(x[i:i + 17]) for x in map(str.split, texts[:number]) for i in range(len(x) - 16)}
+        assert all(any(tuple(words[j:j + 17]) in short for j in range(max(i - 16, 0), i + 1)) for i in found[number])
+
+
+def test_words_put_in_before_a_passage_shift_no_chunk_within():
+    import numpy as np
+    from marquee.llm.chunks import cut_chunks, word_bounds
+
+    def chunks(text):
+        raw = np.frombuffer(text.encode(), np.uint8)
+        starts, stops = word_bounds(raw, np.array([0, len(raw)]))
+        begin, end = cut_chunks(raw, starts, stops, np.array([0, len(starts)]))
+        return [text.encode()[starts[a]:stops[b - 1]] for a, b in zip(begin, end, strict=True)]
+
+    text = " ".join(str(i * i) for i in range(400))
+    alone, shifted = chunks(text), chunks("some words put in " + text)
+    assert len(alone) > 20 and len({len(c.split()) for c in alone}) > 3
+    # Windows are cut short at the start of a text, so its first chunks may differ.
+    assert alone[-20:] == shifted[-20:]
