@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import frees_memory
 from marquee.llm.word_memory import WordMemory
 from marquee.session import ship_package
 
@@ -239,18 +240,21 @@ def coder(spark: SparkSession, path: str) -> Coder:
 
     # Each task has an encoder of its own, so that workers reused by later jobs hold nothing.
     @F.arrow_udf("array<int>")
+    @frees_memory
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
             yield pa.concat_arrays([id_lists(encoder.encode(part)) for part in parts_of(texts)])
 
     @F.arrow_udf("string")
+    @frees_memory
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for ids in batches:
             yield pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids], pa.string())
 
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    @frees_memory
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.shared import saved
+from marquee.llm.shared import frees_memory, saved
 from marquee.llm.words import batch_words, mix
 from marquee.session import ship_package
 
@@ -212,8 +212,8 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str =
                                                   pa.array(np.concatenate(families))], ["node", "key", "family"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = saved(rows.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "jaccard")
-    links = _cluster_links(rows, sets, _clusters(rows.mapInArrow(meet, "node long, key long, family long")), n, percent)
+    sets = saved(rows.mapInArrow(frees_memory(describe), "doc_id long, n_shingles long, node long"), "jaccard")
+    links = _cluster_links(rows, sets, _clusters(rows.mapInArrow(frees_memory(meet), "node long, key long, family long")), n, percent)
     groups = connected_components(links).select(F.col("node").alias("member"), "root")
     placed = sets.select("doc_id", "n_shingles", "node").join(groups, F.col("node") == F.col("member"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "node").alias("node"))
@@ -280,7 +280,7 @@ def _cluster_links(rows: DataFrame, sets: DataFrame, members: DataFrame, n: int,
                 found += [(nodes[a], nodes[b]) for a, b in pairs]
         return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["node", "root"])
 
-    read = rows.select("text", _slot("doc_id").alias("slot")).mapInArrow(grams, "own_node long, grams array<long>")
+    read = rows.select("text", _slot("doc_id").alias("slot")).mapInArrow(frees_memory(grams), "own_node long, grams array<long>")
     return placed.join(read, F.col("node") == F.col("own_node")).groupBy("task").applyInPandas(multiply, "node long, root long")
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.shared import frees_memory
 from marquee.llm.words import pieces, text_buffers
 from marquee.session import ship_package
 
@@ -89,7 +90,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
                         ["lang", "gram", "n"])
 
     taught = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    totals = taught.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    totals = taught.mapInArrow(frees_memory(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     return totals.withColumn("place", place).filter(F.col("place") < size).select("lang", "gram", "place")
 

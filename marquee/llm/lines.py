@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.llm.shared import lower_ascii, saved, whole_text
+from marquee.llm.shared import frees_memory, lower_ascii, saved, whole_text
 from marquee.llm.words import mix
 from marquee.session import ship_package
 
@@ -129,7 +129,7 @@ def repeated_lines(docs: DataFrame, least_chars: int, least_docs: int) -> DataFr
     # Each reader's rows follow the arrays that they are looked up in.
     return (probes.unionByName(everywhere, allowMissingColumns=True).repartition("shard", "reader")
             .sortWithinPartitions("shard", "reader", F.col("arrays").isNull())
-            .mapInArrow(probe, "doc_id long, text_key long, at int"))
+            .mapInArrow(frees_memory(probe), "doc_id long, text_key long, at int"))
 
 
 @F.arrow_udf(StringType())

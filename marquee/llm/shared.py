@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
+from functools import wraps
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +46,21 @@ def id_remainder(divisor: int, doc_id: str = "doc_id") -> Column:
 def word_count(text: str = "text") -> Column:
     """Number of words in a text without nulls."""
     return F.regexp_count(F.col(text), F.lit(WORD)).cast("long")
+
+
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Let a function over a task's batches hand its free memory back to the system when the task ends.
+
+    Spark keeps Python workers for later tasks. Without this, each of them
+    keeps as much memory as its largest task once took.
+    """
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator[Any]:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        # Only glibc has it; other allocators give memory back by themselves.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return run
