@@ -13,18 +13,18 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import strip
+from marquee.functions.text import WHITESPACE
 from marquee.operators.ranking import DEFAULT_ROWS_PER_TASK, positions_within_groups
 
-# A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# A plain decimal number within white space: optional sign, digits with an optional fraction.
+PLAIN_DECIMAL = f"^{WHITESPACE}*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)){WHITESPACE}*$"
 TIMELINE_ORDER = ["timestamp", "movie_id", "rating"]
 
 
 def read_rating(c: Column | str) -> Column:
     """Rating text, trimmed, as a double; anything but a plain decimal is null."""
-    text = strip((F.col(c) if isinstance(c, str) else c).cast("string"))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    text = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.regexp_extract(text, PLAIN_DECIMAL, 1).try_cast("double")
 
 
 def typed_ratings(raw: DataFrame) -> DataFrame:
@@ -45,8 +45,11 @@ def valid_rating(lo: float = 0.5, hi: float = 5.0) -> Column:
 def clean_ratings(raw: DataFrame, lo: float = 0.5, hi: float = 5.0,
                   drop_invalid: bool = True) -> DataFrame:
     typed = typed_ratings(raw)
-    kept = typed.where(null_free(typed))
-    return kept.where(valid_rating(lo, hi)) if drop_invalid else kept
+    if not drop_invalid:
+        return typed.where(null_free(typed))
+    # The filter names the rating once, so its text is read once; a null rating is out of bounds.
+    in_bounds = F.forall(F.array("rating"), lambda r: (r >= lo) & (r <= hi))
+    return typed.where(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & (F.col("timestamp") > 0) & in_bounds)
 
 
 def dedupe_interactions(clean: DataFrame) -> DataFrame:

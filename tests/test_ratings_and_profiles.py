@@ -70,3 +70,14 @@ def test_clean_ratings_reads_text(spark):
                                  (1, 5, "3,5", 7), (1, None, "4", 7)],
                                 "userId long, movieId long, rating string, timestamp long")
     assert [(r["movie_id"], r["rating"]) for r in rat.clean_ratings(raw).collect()] == [(4, 3.5)]
+
+
+def test_rating_text_is_read_once_for_the_filter(spark, capsys):
+    texts = ["4", " 0.5\u00a0", "5.0", "+3.", ".5", "5.01", "0.49999999999999994", "1e0", "NaN", "4 5", "", None]
+    raw = spark.createDataFrame([(i, 1, text, 10) for i, text in enumerate(texts)], "userId long, movieId long, rating string, timestamp long")
+    clean = rat.clean_ratings(raw)
+    assert sorted((r.user_id, r.rating) for r in clean.collect()) == [(0, 4.0), (1, 0.5), (2, 5.0), (3, 3.0), (4, 0.5)]
+    capsys.readouterr()
+    clean.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert sum(line.lower().count("regexp_extract") for line in filters) == 1
