@@ -17,14 +17,17 @@ SPLIT_RATIOS = (0.7, 0.1, 0.2)
 
 def offline_samples(future: DataFrame, users: DataFrame, items: DataFrame,
                     version: str = "v0001") -> DataFrame:
-    """Held-out ratings joined to fused user vectors and clean item vectors; label = rating."""
-    joined = (future.join(users.select("user_id", "user_embedding"), "user_id", "inner")
+    """Held-out ratings joined to fused user vectors and clean item vectors; label = rating.
+
+    User vectors become floats before the join that moves them.
+    """
+    stored = users.select("user_id", F.col("user_embedding").cast("array<float>").alias("user_embedding"))
+    joined = (future.join(stored, "user_id", "inner")
                     .join(items.select("movie_id", F.col("embedding").alias("movie_embedding")),
                           "movie_id", "inner"))
     return joined.select("user_id", "movie_id", "timestamp", "event_time", "future_event_order",
                          F.col("rating").alias("label"),
-                         F.col("user_embedding").cast("array<float>").alias("user_embedding"),
-                         "movie_embedding", F.lit(version).alias("profile_version"))
+                         "user_embedding", "movie_embedding", F.lit(version).alias("profile_version"))
 
 
 def sigmoid_label(r: Column, k: float, c: float) -> Column:

@@ -260,7 +260,8 @@ def publish_offline_samples(spark: SparkSession, future: DataFrame, profiles: Da
     require_columns(profiles, ["user_id", "long_term_embedding", "short_term_embedding"], "user profiles")
     require_columns(items, ["movie_id", "embedding"], "item vectors")
     fused = prof.fuse_user_vectors(profiles)
-    samples = tr.offline_samples(future, fused, items, version).select(*SAMPLE_COLUMNS)
+    # Side by side, the equal vectors of a movie's rows take little space in a file.
+    samples = tr.offline_samples(future, fused, items, version).select(*SAMPLE_COLUMNS).sortWithinPartitions("movie_id")
 
     def write(path: str) -> dict:
         return write_parquet_parts(samples, path, rows_per_file)

@@ -112,3 +112,13 @@ def test_validate_reasons(spark):
            for r in ev.validate_events(ev.parse_event_batches(req), req).collect()}
     assert got == {(1, 0): None, (2, 0): "session_owner", (3, 0): "unknown_session", (3, 1): "bad_event_type",
                    (4, 0): "negative_duration", (5, None): "bad_body"}
+
+
+def test_samples_of_a_movie_lie_side_by_side_in_each_file(spark, sf0001, tmp_path):
+    from marquee.plans import offline
+    offline.build_offline_samples(spark, sf0001, str(tmp_path))
+    files = list(tmp_path.glob("versions/*/data/*.parquet"))
+    for file in files:
+        movies = [r.movie_id for r in spark.read.parquet(str(file)).select("movie_id").collect()]
+        assert movies == sorted(movies)
+    assert files
