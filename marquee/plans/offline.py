@@ -92,14 +92,18 @@ def fuse_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.fuse_user_vectors(user_vectors(spark, data_dir))
 
 
-def offline_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def joined_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings joined to fused user vectors and clean movie vectors."""
     tl = timeline(spark, data_dir)
     future = rat.future_events(tl)
     vectors = prof.user_vectors(rat.history_features(tl), clean_movie_vectors(spark, data_dir), ITEM_WIDTH)
-    samples = tr.offline_samples(future, prof.fuse_user_vectors(vectors), clean_movie_vectors(spark, data_dir),
-                                 PROFILE_VERSION)
-    return materialize(samples)
+    return tr.offline_samples(future, prof.fuse_user_vectors(vectors), clean_movie_vectors(spark, data_dir),
+                              PROFILE_VERSION)
+
+
+def offline_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joined samples, stored for jobs that read them more than once."""
+    return materialize(joined_samples(spark, data_dir))
 
 
 def user_movie_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,10 +169,10 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_rating_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training rows: MD5-jittered label, user-movie cosine and per-user split."""
-    samples = offline_sample_rows(spark, data_dir)
-    labelled = tr.rating_label_md5(samples).withColumn(
+    labelled = tr.rating_label_md5(joined_samples(spark, data_dir)).withColumn(
         "cosine", cosine("user_embedding", "movie_embedding"))
-    narrow = labelled.select("user_id", "future_event_order", "movie_id", "timestamp", "label", "cosine")
+    # The split reads its rows more than once; they are stored without their vectors.
+    narrow = materialize(labelled.select("user_id", "future_event_order", "movie_id", "timestamp", "label", "cosine"))
     split = tr.split_per_user(narrow, ["timestamp", "movie_id", "future_event_order"])
     return split.select("user_id", "future_event_order", "movie_id", "label", "cosine", "dataset_split")
 

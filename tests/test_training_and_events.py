@@ -114,6 +114,14 @@ def test_validate_reasons(spark):
                    (4, 0): "negative_duration", (5, None): "bad_body"}
 
 
+def test_labelled_samples_are_stored_without_vectors(spark, sf0001, monkeypatch):
+    from marquee.plans import offline
+    stored, keep = [], offline.materialize
+    monkeypatch.setattr(offline, "materialize", lambda df: stored.append(df.columns) or keep(df))
+    assert offline.labelled_rating_samples(spark, sf0001).count() > 0
+    assert not [c for columns in stored for c in columns if "embedding" in c]
+
+
 def test_samples_of_a_movie_lie_side_by_side_in_each_file(spark, sf0001, tmp_path):
     from marquee.plans import offline
     offline.build_offline_samples(spark, sf0001, str(tmp_path))
