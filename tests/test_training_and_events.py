@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.functions.hashing import blake2b_u64, md5_lower_u64, pair_key
@@ -114,6 +115,25 @@ def test_validate_reasons(spark):
                    (4, 0): "negative_duration", (5, None): "bad_body"}
 
 
+@pytest.mark.parametrize("rows_per_task", [20, 10**6])
+@pytest.mark.parametrize("size", [0, 1, 2, 5, 101])
+def test_positional_split_sorts_only_the_order_columns(spark, monkeypatch, rows_per_task, size):
+    ranked, keep = [], tr.positions_within_groups
+    monkeypatch.setattr(tr, "positions_within_groups", lambda df, *a, **b: ranked.append(df.columns) or keep(df, *a, **b))
+    rows = [(None if i < 3 else i // 7, i, [float(i)] * 4) for i in range(size)]
+    df = spark.createDataFrame(rows[::-1], "t long, i long, vector array<double>")
+    found = {r.i: r.dataset_split for r in tr.split_by_position(df, ["t", "i"], rows_per_task=rows_per_task).collect()}
+    train, val = int(size * 0.7), int(size * (0.7 + 0.1))
+    assert found == {i: "train" if i < train else "val" if i < val else "test" for i in range(size)}
+    assert ranked == [["t", "i"]]
+
+
+def test_positional_split_divides_equal_rows(spark):
+    df = spark.createDataFrame([(1, i) for i in range(10)], "t long, i long")
+    counts = {r["dataset_split"]: r["count"] for r in tr.split_by_position(df, ["t"]).groupBy("dataset_split").count().collect()}
+    assert counts == {"train": 7, "test": 3}
+
+
 def test_labelled_samples_are_stored_without_vectors(spark, sf0001, monkeypatch):
     from marquee.plans import offline
     stored, keep = [], offline.materialize
