@@ -86,6 +86,21 @@ def test_shared_viewers_by_hand(spark):
     assert sorted(map(tuple, found)) == [(1, 1, 2, 2, 0.4), (2, 1, 1, 2, 0.4)]
 
 
+@pytest.mark.parametrize("busiest_users", [1, 4, 10])
+def test_busiest_users_count_like_all_others(spark, busiest_users):
+    watches = [(u, m) for u in range(25) for m in range(60) if (u * 7 + m * 13) % 31 < (24 if u < 4 else 3)]
+    seen = defaultdict(set)
+    for user, movie in watches:
+        seen[movie].add(user)
+    expected = []
+    for a in seen:
+        shared = {b: len(seen[a] & seen[b]) for b in seen if b != a}
+        scores = sorted((-n / len(seen[a] | seen[b]), b, n) for b, n in shared.items() if n >= 2)
+        expected += [(a, rank, b, n, -score) for rank, (score, b, n) in enumerate(scores[:10], 1)]
+    found = co_watched(spark.createDataFrame(watches, "user_id long, movie_id long"), busiest_users=busiest_users)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_references_of_empty_and_faulty_tables(spark):
     films = spark.createDataFrame([(1,), (2,), (2,), (None,)], "id long")
     notes = spark.createDataFrame([(1,), (7,), (7,), (8,), (None,)], "film long")
