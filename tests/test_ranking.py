@@ -36,3 +36,10 @@ def test_one_time_shared_by_most_rows_is_spread_over_tasks(timeline, monkeypatch
     positions_within_groups(timeline, [], ["timestamp"], rows_per_task=150)
     largest = max(r["count"] for r in sizes[0].groupBy("__range").count().collect())
     assert largest < 3 * 150
+
+
+def test_small_groups_are_dealt_to_as_many_tasks_as_their_rows_need(spark):
+    rows = spark.range(40_000).select((F.col("id") % 2000).alias("user_id"), F.col("id").alias("row"))
+    placed = positions_within_groups(rows, ["user_id"], ["row"], rows_per_task=1000)
+    sizes = [r["count"] for r in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 1000
