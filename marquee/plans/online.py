@@ -228,9 +228,9 @@ def publish_online_samples(spark: SparkSession, exports: DataFrame, snapshots: D
     fresh = on.read_new_versions(exports, last).drop("export_time")
     if registry.get("latest") and fresh.isEmpty():
         return versions.resolve_version(spark, root)
-    users = on.asof_user_vectors(fresh, snapshots, coverage, VECTOR_WIDTH)
-    samples = on.online_samples(fresh, users, items)
-    report = materialize(on.coverage_report(fresh, snapshots, coverage, VECTOR_WIDTH))
+    matches, files = on.asof_matches(fresh, snapshots, coverage, VECTOR_WIDTH)
+    samples = on.online_samples(fresh, on.matched_vectors(matches, snapshots, VECTOR_WIDTH), items)
+    report = materialize(on.matched_coverage(matches, files, snapshots, VECTOR_WIDTH))
     summary = report.agg(F.max_by("export_version", export_version_time("export_version")).alias("last"),
                          F.sort_array(F.collect_set(F.when(F.size("versions_consulted") == 0,
                                                            F.col("export_version")))).alias("skipped")).first()
