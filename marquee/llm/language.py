@@ -22,6 +22,10 @@ from marquee.session import ship_package
 PROFILE_SIZE = 300
 LONGEST_GRAM = 3
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are listed at once; the list takes about a hundred times as much.
+PIECE_BYTES = 1 << 18
+#: Distinct n-grams of a language that a task holds before it hands them on.
+MOST_HELD = 1 << 18
 
 _LETTERS: list[np.ndarray] = []
 
@@ -70,6 +74,37 @@ def ranked(codes: np.ndarray, size: int) -> np.ndarray:
     return values[np.argsort(-counts, kind="stable")][:size]
 
 
+def summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and their totals over several counts."""
+    values, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
+    order = np.argsort(values, kind="stable")
+    values, counts = values[order], counts[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, gram, n`` of all n-grams in batches of languages and texts; an n-gram may come several times."""
+    totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+
+    def taken(one: str) -> pa.RecordBatch:
+        values, counts = totals.pop(one)
+        return pa.RecordBatch.from_arrays([pa.array([one] * len(values), pa.string()), pa.array(values), pa.array(counts, pa.int64())],
+                                          ["lang", "gram", "n"])
+
+    for batch in batches:
+        _, offsets = text_buffers(batch.column(1))
+        for first, last in pieces(offsets, PIECE_BYTES):
+            langs, texts = batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last].to_pylist()
+            for one in sorted(set(langs)):
+                found = counted(np.concatenate([gram_codes(t) for t, own in zip(texts, langs, strict=True) if own == one]))
+                totals[one] = summed([totals[one], found]) if one in totals else found
+                if len(totals[one][0]) > MOST_HELD:
+                    yield taken(one)
+    for one in sorted(totals):
+        yield taken(one)
+
+
 def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE) -> DataFrame:
     """``lang, gram, place``: each language's ``size`` most frequent n-grams over all given texts.
 
@@ -77,20 +112,8 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
     """
     ship_package(docs.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, offsets = text_buffers(batch.column(1))
-            for first, last in pieces(offsets, 1 << 22):
-                langs, texts = batch.column(0)[first:last].to_pylist(), batch.column(1)[first:last].to_pylist()
-                for one in sorted(set(langs)):
-                    found = [gram_codes(t) for t, own in zip(texts, langs, strict=True) if own == one]
-                    values, counts = counted(np.concatenate(found))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([one] * len(values), pa.string()), pa.array(values), pa.array(counts, pa.int64())],
-                        ["lang", "gram", "n"])
-
     taught = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    totals = taught.mapInArrow(frees_memory(count), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    totals = taught.mapInArrow(frees_memory(count_grams), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
     return totals.withColumn("place", place).filter(F.col("place") < size).select("lang", "gram", "place")
 
@@ -111,8 +134,7 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int
     places = np.full((len(grams) + 1, len(names)), -1)
     places[np.searchsorted(grams, table["gram"]), [names.index(x) for x in table["lang"]]] = table["place"]
 
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
         for one in texts:
             own = ranked(gram_codes(one.as_py() or ""), size)
@@ -128,6 +150,11 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int
             scores.append(1 - float(distance.min()) / (size * len(own)))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
+    @F.arrow_udf("lang_pred string, score double")
+    @frees_memory
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(judge, batches)
+
     found = docs.select(F.struct("*").alias("doc"), predict(F.col(text)).alias("found"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return found.select(*kept, "found.lang_pred", "found.score")
