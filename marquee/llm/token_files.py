@@ -18,6 +18,7 @@ import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -140,6 +141,20 @@ def id_type(tokenizer: str, end_id: int | None) -> np.dtype:
     return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
+@lru_cache(maxsize=1)
+def library_memory(spec: str) -> WordMemory:
+    """Ids of whole texts by the tokenizer that a JSON text describes.
+
+    A worker keeps the words it has met for its later tasks, within the bounds of :class:`WordMemory`.
+    """
+    library = Tokenizer.from_str(spec)
+    library.no_truncation()
+    library.no_padding()
+    marks = [token.content for token in library.get_added_tokens_decoder().values()]
+    return WordMemory(lambda words: [array("i", word.ids).tobytes() for word in library.encode_batch_fast(
+        words, add_special_tokens=False)], marks)
+
+
 def library_ids(docs: DataFrame, tokenizer: str, kind: np.dtype, end_id: int | None, doc_id: str, text: str) -> DataFrame:
     """``doc_id, text_key, n, ids``: ids of each text as the ``tokenizers`` library gives them, as an array of ``kind`` in bytes."""
     with open(tokenizer, encoding="utf-8") as file:
@@ -147,12 +162,7 @@ def library_ids(docs: DataFrame, tokenizer: str, kind: np.dtype, end_id: int | N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        library = Tokenizer.from_str(spec.value)
-        library.no_truncation()
-        library.no_padding()
-        marks = [token.content for token in library.get_added_tokens_decoder().values()]
-        memory = WordMemory(lambda words: [array("i", word.ids).tobytes() for word in library.encode_batch_fast(
-            words, add_special_tokens=False)], marks)
+        memory = library_memory(spec.value)
         end = np.array([] if end_id is None else [end_id], np.int32)
         for batch in batches:
             coded = [part for ids in memory(batch.column("text").to_pylist()) for part in (ids, end)]

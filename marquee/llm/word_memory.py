@@ -53,8 +53,9 @@ class WordMemory:
         unseen = [i for i in new if ids[i] is None]
         for i, own in zip(unseen, self.encode([words[i] for i in unseen]), strict=True):
             ids[i] = own
-        self.known.update((words[i], ids[i]) for i in new)
-        self.held += sum(WORD_ROOM + len(words[i]) + len(ids[i]) for i in new)
+        names, own = [words[i] for i in new], [ids[i] for i in new]
+        self.known.update(zip(names, own, strict=True))
+        self.held += WORD_ROOM * len(new) + sum(map(len, names)) + sum(map(len, own))
         return ids
 
     def _stretches(self, text: str) -> Iterator[str]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marquee.llm import token_files
-from marquee.llm.token_files import IdFile, IdWriter, from_planes, read_token_files, to_planes, write_token_files
+from marquee.llm.token_files import IdFile, IdWriter, from_planes, library_memory, read_token_files, to_planes, write_token_files
 
 
 def test_planes_and_stretches_round_trip(monkeypatch):
@@ -40,3 +40,13 @@ def test_files_hold_the_ids_of_the_library_in_order(spark, odd_documents, tokeni
     ends = np.cumsum([0] + [r.n_tokens for r in found])
     assert [r.start for r in found] == ends[:-1].tolist()
     assert read_token_files(write_token_files(texts.limit(0), tokenizer)).count() == 0
+
+
+def test_a_worker_encodes_a_word_once_for_all_its_tasks(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        spec = file.read()
+    first = library_memory(spec)(["some words"])[0].tolist()
+    again = library_memory("".join(list(spec)))
+    again.encode = lambda words: [] if not words else pytest.fail(f"encoded again: {words}")
+    assert again(["some words"])[0].tolist() == first
+    library_memory.cache_clear()
