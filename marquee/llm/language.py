@@ -155,6 +155,8 @@ def identify(docs: DataFrame, profiles: DataFrame, text: str = "text", size: int
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(judge, batches)
 
+    # Else Spark judges every text twice where the result is filtered, by two Python workers in each task.
+    predict = predict.asNondeterministic()
     found = docs.select(F.struct("*").alias("doc"), predict(F.col(text)).alias("found"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return found.select(*kept, "found.lang_pred", "found.score")

@@ -155,9 +155,10 @@ def drop_repeated_lines(docs: DataFrame, least_chars: int = 40, least_docs: int
     own_id = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("doc_id")
     rows = docs.select(own_id, whole_text(text).alias("text")).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     dropped = repeated_lines(rows, least_chars, least_docs).groupBy("doc_id", "text_key").agg(F.collect_set("at").alias("dropped"))
-    packed = docs.select(F.struct("*").alias("doc"), own_id, whole_text(text).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    joined = packed.join(dropped, ["doc_id", "text_key"], "left")
-    shortened = _without(F.when(F.col("dropped").isNotNull(), F.col("text")), F.col("dropped"))
-    return joined.select("doc", F.coalesce(shortened, "text").alias("kept_text"),
-                         (F.regexp_count("text", F.lit("\n")) + 1).cast("long").alias("n_lines"),
+    packed = docs.select(F.struct("*").alias("doc"), own_id, F.xxhash64(whole_text(text)).alias("text_key"))
+    # Beside its row, the text would be exchanged and sorted twice.
+    joined, own_text = packed.join(dropped, ["doc_id", "text_key"], "left"), F.coalesce(F.col("doc")[text], F.lit(""))
+    shortened = _without(F.when(F.col("dropped").isNotNull(), own_text), F.col("dropped"))
+    return joined.select("doc", F.coalesce(shortened, own_text).alias("kept_text"),
+                         (F.regexp_count(own_text, F.lit("\n")) + 1).cast("long").alias("n_lines"),
                          F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

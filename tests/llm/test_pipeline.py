@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline over odd rows whose columns share the names of results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +36,15 @@ def test_encoding_gives_every_row_its_ids(spark, docs, tokenizer):
     coded = pipeline.encode(spark, docs, "")
     assert coded.count() == docs.count()
     assert {r.n_tokens for r in coded.filter("doc_id < 2").collect()} == {0}
+
+
+def test_each_text_is_judged_once(spark, docs, capsys):
+    pipeline.keep_known_languages(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_texts_are_exchanged_once_beside_their_lines(spark, docs, capsys):
+    pipeline.drop_common_lines(spark, docs, "").explain("formatted")
+    carried = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Input") and "doc#" in line]
+    assert carried
+    assert not [line for line in carried if re.search(r"\btext#", line)]
