@@ -31,8 +31,10 @@ NO_PAIR = np.int64(1) << 62
 SHORT = 64
 #: Words merged at once; their trees should fit into a core's cache.
 LOCKED = 4096
-#: Texts of a batch that are turned into ids at once.
-PART_ROWS = 512
+#: Texts of a batch that are turned into ids, and handed on, at once.
+PART_ROWS = 128
+#: Memory for the ids of words in each task, in bytes.
+WORD_BYTES = 16 << 20
 #: English endings; letters, numbers or other signs with a blank before them; white space but for the blank that a word takes.
 PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -181,7 +183,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.encode = WordMemory(self.merge, vocabulary.special)
+        self.encode = WordMemory(self.merge, vocabulary.special, WORD_BYTES)
 
     def merge(self, words: list[str]) -> list[bytes]:
         """Ids of each word, piece by piece."""
@@ -230,7 +232,7 @@ def coder(spark: SparkSession, path: str) -> Coder:
     shared: Broadcast = spark.sparkContext.broadcast(Vocabulary.read(path))
 
     def parts_of(texts: pa.Array) -> Iterator[list[str]]:
-        """A batch in parts of ``PART_ROWS``, so that few texts are held in a second form; one empty part if it has none."""
+        """A batch in parts of ``PART_ROWS``, so that few texts and ids are held in a second form; one empty part if it has none."""
         for i in range(0, max(len(texts), 1), PART_ROWS):
             yield [text or "" for text in texts[i:i + PART_ROWS].to_pylist()]
 
@@ -244,7 +246,8 @@ def coder(spark: SparkSession, path: str) -> Coder:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            yield pa.concat_arrays([id_lists(encoder.encode(part)) for part in parts_of(texts)])
+            for part in parts_of(texts):
+                yield id_lists(encoder.encode(part))
 
     @F.arrow_udf("string")
     @frees_memory
@@ -258,12 +261,10 @@ def coder(spark: SparkSession, path: str) -> Coder:
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            done = []
             for part in parts_of(texts):
                 coded = encoder.encode(part)
                 decoded = pa.array((encoder.decode(ids) for ids in coded), pa.string())
-                done.append(pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"]))
-            yield pa.concat_arrays(done)
+                yield pa.StructArray.from_arrays([id_lists(coded), decoded], ["ids", "decoded"])
 
     # Else a plan that reads the ids twice would encode twice.
     return Coder(encode.asNondeterministic(), decode, encode_and_decode.asNondeterministic())

@@ -31,11 +31,12 @@ class WordMemory:
     integers. It must treat letters, numbers, other signs and white space
     apart, as byte-level vocabularies do; texts are cut only between those, so
     the ids are those of the whole text. ``marks`` are special tokens, which
-    are handed over by themselves.
+    are handed over by themselves. ``room`` is the memory for ids of words, in bytes.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], marks: Collection[str] = ()) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], marks: Collection[str] = (), room: int = REMEMBERED_BYTES) -> None:
         self.encode = encode
+        self.room = room
         self.marks = frozenset(marks)
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(marks, key=len, reverse=True))) + ")").split if marks else lambda text: [text]
         self.known: dict[str, bytes] = {}
@@ -44,7 +45,7 @@ class WordMemory:
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Ids of distinct words, from memory where it has them."""
-        if self.held > REMEMBERED_BYTES:
+        if self.held > self.room:
             self.known, self.older, self.held = {}, self.known, 0
         ids = list(map(self.known.get, words))
         new = [i for i, own in enumerate(ids) if own is None]

@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from marquee.llm.bpe import PART_ROWS, coder
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +50,13 @@ def test_texts_are_exchanged_once_beside_their_lines(spark, docs, capsys):
     carried = [line for line in capsys.readouterr().out.splitlines() if line.startswith("Input") and "doc#" in line]
     assert carried
     assert not [line for line in carried if re.search(r"\btext#", line)]
+
+
+def test_ids_are_handed_on_in_small_parts(spark, tokenizer):
+    # Made-up texts.
+    texts = pa.array([None if i % 9 == 0 else f"text {i}" for i in range(5 * PART_ROWS + 1)])
+    both = coder(spark, tokenizer)
+    for encode in (both.encode, both.encode_and_decode):
+        parts = [len(part) for part in encode.func(iter([texts]))]
+        assert sum(parts) == len(texts)
+        assert max(parts) <= PART_ROWS
